@@ -46,3 +46,58 @@ def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_type: str
         top = top.limit(limit)
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast(rank_type))
+
+
+def ordered_position(df: DataFrame, file_col: str, seq_col: str, block: int = 100_000) -> DataFrame:
+    """0-based position of each row in (file_col, seq_col) order over all rows.
+
+    Rows are cut into blocks of consecutive ``seq_col`` values within a file,
+    so no task holds more than ``block`` rows however large one file is.
+    Block sizes are aggregated, turned into offsets over the (much smaller)
+    block table, and each row adds its rank inside its block.
+    """
+    from pyspark.sql import Window
+    blk = F.floor(F.col(seq_col) / block)
+    tagged = df.withColumn("__blk", blk)
+    sizes = tagged.groupBy(file_col, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per block: a running sum over the block table gives each offset.
+    w_all = Window.orderBy(F.col(file_col).asc_nulls_first(), F.col("__blk").asc_nulls_first())
+    offsets = sizes.select(file_col, "__blk",
+                           (F.sum("__n").over(w_all.rowsBetween(Window.unboundedPreceding, 0))
+                            - F.col("__n")).alias("__off"))
+    w_blk = Window.partitionBy(file_col, "__blk").orderBy(F.col(seq_col).asc_nulls_first())
+    ranked_rows = tagged.withColumn("__in", F.row_number().over(w_blk) - 1)
+    joined = join_small(ranked_rows, offsets, [file_col, "__blk"], how="left")
+    return joined.withColumn("position", (F.col("__off") + F.col("__in")).cast("long")) \
+        .drop("__blk", "__off", "__in")
+
+
+def previous_row(df: DataFrame, keys: list[str], ts_col: str, tiebreak: list[str],
+                 carry: list[str], prefix: str = "prev_", bucket_micros: int = 3_600_000_000) -> DataFrame:
+    """For each row, ``carry`` columns of the preceding row of its key in
+    (ts_col, *tiebreak) order (ascending, NULLs last); NULL for the first row.
+
+    Same result as ``lag`` over ``Window.partitionBy(keys)``, but a key holding
+    a large share of all rows is not sorted in one task: rows are windowed
+    inside (key, time bucket) partitions, and the first row of a bucket takes
+    the last row of the key's previous non-empty bucket, found from a per
+    bucket aggregate that is combined map-side. ``ts_col`` must be non-null.
+    """
+    from pyspark.sql import Window
+    order = [F.col(ts_col).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    b = df.withColumn("__b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_micros)))
+    w = Window.partitionBy(*keys, "__b").orderBy(*order)
+    inner = b.select("*", *[F.lag(c).over(w).alias(f"__lag_{c}") for c in carry],
+                     (F.row_number().over(w) == 1).alias("__first"))
+    # Last row of each (key, bucket): the maximum of the order key.
+    sort_key = [F.col(ts_col)] + [x for c in tiebreak for x in (F.col(c).isNull(), F.col(c))]
+    last = (b.groupBy(*keys, "__b")
+            .agg(F.max(F.struct(*[k.alias(f"o{i}") for i, k in enumerate(sort_key)],
+                                *[F.col(c).alias(c) for c in carry])).alias("__last")))
+    wk = Window.partitionBy(*keys).orderBy("__b")
+    prev_bucket = last.select(*keys, "__b", F.lag("__last").over(wk).alias("__prev"))
+    joined = join_small(inner, prev_bucket, list(keys) + ["__b"], how="left")
+    out = joined.select(*df.columns, *[
+        F.when(F.col("__first"), F.col(f"__prev.{c}")).otherwise(F.col(f"__lag_{c}")).alias(f"{prefix}{c}")
+        for c in carry])
+    return out

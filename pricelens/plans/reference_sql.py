@@ -35,16 +35,18 @@ cleaned AS (
 )
 """
 
-# Term patterns from the rules table and the catalogue conditions.
-CATALOG_CTES = CLEANED_CTES + r""",
-pat AS (
+# Term patterns from the rules table and the catalogue conditions over one input.
+def catalog_ctes(base: str, prefix: str = "") -> str:
+    """CTEs ``{prefix}vc``, ``{prefix}catalog`` and ``{prefix}catalog_strict`` over ``base``."""
+    return r""",
+{p}pat AS (
   SELECT
     (SELECT string_agg(term, '|' ORDER BY position) FROM catalog_rules WHERE list_name = 'start_terms') AS start_p,
     (SELECT string_agg(term, '|' ORDER BY position) FROM catalog_rules WHERE list_name = 'bounded_terms') AS bounded_p,
     (SELECT string_agg(term, '|' ORDER BY position) FROM catalog_rules WHERE list_name = 'unbounded_terms') AS unbounded_p,
     (SELECT string_agg(term, '|' ORDER BY position) FROM catalog_rules WHERE list_name = 'api_substrings') AS api_p
 ),
-vc AS (
+{p}vc AS (
   SELECT c.*,
     CASE
       WHEN contains(lower(name), 'tv') OR contains(lower(name), 'téléviseur') OR contains(lower(name), 'televiseur') THEN 'TVs'
@@ -53,10 +55,10 @@ vc AS (
       WHEN lower(category) = 'informatique' THEN 'Informatique'
       WHEN lower(category) = 'electromenager' THEN 'Electromenager'
       ELSE 'Other' END AS virtual_category
-  FROM cleaned c
+  FROM {base} c
 ),
-flags AS (
-  SELECT vc.*,
+{p}flags AS (
+  SELECT v.*,
     (price > 100 AND price < 150000) AS a,
     (category IN ('Informatique', 'Telephones & Smartphones', 'Electromenager')) AS b,
     (contains(lower(name), 'tv') OR contains(lower(name), 'tablet') OR contains(lower(name), 'ipad')) AS c,
@@ -66,17 +68,21 @@ flags AS (
      AND length(name) < 300
      AND (source <> 'bazar.example' OR price BETWEEN 250 AND 50000)
      AND NOT regexp_matches(lower(name), '(?i)(?:' || api_p || ')')) AS d
-  FROM vc, pat
+  FROM {p}vc v, {p}pat
 ),
-catalog AS (
-  SELECT * EXCLUDE (a, b, c, d) FROM flags
+{p}catalog AS (
+  SELECT * EXCLUDE (a, b, c, d) FROM {p}flags
   WHERE coalesce((a AND b) OR (c AND d), false) AND virtual_category <> 'Other'
 ),
-catalog_strict AS (
-  SELECT * EXCLUDE (a, b, c, d) FROM flags
+{p}catalog_strict AS (
+  SELECT * EXCLUDE (a, b, c, d) FROM {p}flags
   WHERE coalesce(a AND (b OR c) AND d, false) AND virtual_category <> 'Other'
 )
-"""
+""".replace("{p}", prefix).replace("{base}", base)
+
+
+CATALOG_CTES = CLEANED_CTES + catalog_ctes("cleaned")
+HISTORY_CATALOG_CTES = CLEANED_CTES + catalog_ctes("history", "h_")
 
 STAGED_ROWS = CLEANED_CTES + "SELECT * FROM staged"
 VALID_HISTORY = CLEANED_CTES + "SELECT * FROM history"
@@ -159,6 +165,29 @@ SELECT count(*) AS total_rows, count(*) FILTER (WHERE discount_pct > 0) AS disco
        max(discount_pct) AS max_discount, count(*) FILTER (WHERE old_price > price) AS old_above_price
 FROM cleaned"""
 
+PRICE_VELOCITY = HISTORY_CATALOG_CTES + """,
+lagged AS (
+  SELECT name, source, scraped_at, price,
+         lag(price) OVER w AS prev_price, lag(scraped_at) OVER w AS prev_scraped_at
+  FROM h_catalog WHERE scraped_at IS NOT NULL
+  WINDOW w AS (PARTITION BY name, source ORDER BY scraped_at, url NULLS LAST, price NULLS LAST)
+)
+SELECT name, source, scraped_at, price, prev_price, prev_scraped_at,
+       (epoch_us(scraped_at) - epoch_us(prev_scraped_at)) // 3600000000 AS hours_diff,
+       price - prev_price AS price_diff,
+       (price - prev_price) / ((epoch_us(scraped_at) - epoch_us(prev_scraped_at)) // 3600000000) AS velocity
+FROM lagged
+WHERE prev_scraped_at IS NOT NULL AND (epoch_us(scraped_at) - epoch_us(prev_scraped_at)) // 3600000000 >= 1"""
+PRICE_CHANGE_ALERTS = CLEANED_CTES + """,
+lagged AS (
+  SELECT product_id, name, source, scraped_at, price,
+         lag(price) OVER w AS previous_price, lag(scraped_at) OVER w AS previous_at
+  FROM history WHERE scraped_at IS NOT NULL
+  WINDOW w AS (PARTITION BY product_id ORDER BY scraped_at, url NULLS LAST, price NULLS LAST)
+)
+SELECT *, 100 * (price - previous_price) / previous_price AS change_pct FROM lagged
+WHERE previous_at IS NOT NULL AND abs(100 * (price - previous_price) / previous_price) > 10"""
+
 ALL = {
     "stage_prices": STAGED_ROWS,
     "price_history": VALID_HISTORY,
@@ -184,4 +213,6 @@ ALL = {
     "analysis_features": ANALYSIS_FEATURES,
     "freshness": FRESHNESS,
     "discount_coverage": DISCOUNT_COVERAGE,
+    "price_velocity": PRICE_VELOCITY,
+    "price_change_alerts": PRICE_CHANGE_ALERTS,
 }
