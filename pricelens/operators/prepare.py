@@ -11,11 +11,12 @@ from pricelens.functions.text import unicode_trim
 from pricelens.schemas import STAGED_COLUMNS
 
 
-def stage_prices(raw: DataFrame) -> DataFrame:
+def stage_prices(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows with a product identity, a trimmed name and defaults.
 
     One row per raw row. NaN measures read as NULL; currency defaults to MAD
     and category to ''. The id hashes the untrimmed name followed by source.
+    ``carry`` names extra input columns passed through unchanged.
     """
     return raw.select(
         product_id(F.col("product_name"), F.col("source")).alias("product_id"),
@@ -28,6 +29,7 @@ def stage_prices(raw: DataFrame) -> DataFrame:
         F.col("scraped_at").cast("timestamp").alias("scraped_at"),
         F.col("image_url"),
         F.col("url"),
+        *[F.col(c) for c in carry],
     )
 
 
