@@ -8,9 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (tab, no-break space, thin spaces, ideographic space, ...).
-_WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}\x{FEFF}]"
-_TRIM_PATTERN = f"^{_WS}+|{_WS}+$"
+# Unicode white space: the White_Space property (tab, line breaks, space,
+# no-break space, the U+2000 spaces, ideographic space, ...), the ASCII
+# separators U+001C-U+001F and the byte-order mark.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000\ufeff")
 
 # A word boundary lies between an ASCII letter, digit or underscore and
 # anything else (or either end of the text). Java's \b is Unicode-aware,
@@ -23,8 +26,12 @@ _FLAGS = "(?iu)"
 
 
 def unicode_trim(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_as_col(col), _TRIM_PATTERN, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    ``trim`` with a character set strips any of those characters from both
+    ends without a regular expression.
+    """
+    return F.trim(_as_col(col), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Aggregated sides up to this many rows are broadcast; larger ones shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS, null_safe: bool = True) -> DataFrame:
+               null_safe: bool = True) -> DataFrame:
     """Join ``big`` to an aggregated ``small`` side on key columns.
 
-    The small side is broadcast only after its row count is checked against
-    ``max_rows``; beyond that the join is left to a shuffle (and to adaptive
-    execution). With ``null_safe`` a NULL key matches a NULL key.
+    No broadcast is forced: adaptive execution measures the aggregated side
+    once its shuffle stage has run and turns the join into a broadcast join
+    only when that measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger sides stay a
+    shuffle join (with skew splitting). With ``null_safe`` a NULL key matches
+    a NULL key.
     """
     renamed = small
     for k in on:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    right = F.broadcast(renamed) if small.limit(max_rows + 1).count() <= max_rows else renamed
+    right = renamed
     cond = None
     for k in on:
         c = (big[k].eqNullSafe(right[f"__r_{k}"]) if null_safe else big[k] == right[f"__r_{k}"])
@@ -80,24 +79,27 @@ def previous_row(df: DataFrame, keys: list[str], ts_col: str, tiebreak: list[str
     Same result as ``lag`` over ``Window.partitionBy(keys)``, but a key holding
     a large share of all rows is not sorted in one task: rows are windowed
     inside (key, time bucket) partitions, and the first row of a bucket takes
-    the last row of the key's previous non-empty bucket, found from a per
-    bucket aggregate that is combined map-side. ``ts_col`` must be non-null.
+    the last row of the key's previous non-empty bucket. The per-bucket last
+    rows come from the same windowed data (no second scan), and the stitch
+    join reuses the window's partitioning, so only the small table of bucket
+    ends is shuffled again. ``ts_col`` must be non-null; rows tied in the
+    whole order must agree on ``carry``.
     """
     from pyspark.sql import Window
     order = [F.col(ts_col).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    b = df.withColumn("__b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_micros)))
-    w = Window.partitionBy(*keys, "__b").orderBy(*order)
+    reverse = [F.col(ts_col).desc()] + [F.col(c).desc_nulls_first() for c in tiebreak]
+    # A struct key compares NULL fields as equal, so NULL key parts group together.
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("k"))
+    b = df.withColumn("__key", key).withColumn("__b", F.floor(F.unix_micros(ts_col) / F.lit(bucket_micros)))
+    w = Window.partitionBy("__key", "__b").orderBy(*order)
+    w_rev = Window.partitionBy("__key", "__b").orderBy(*reverse)
     inner = b.select("*", *[F.lag(c).over(w).alias(f"__lag_{c}") for c in carry],
-                     (F.row_number().over(w) == 1).alias("__first"))
-    # Last row of each (key, bucket): the maximum of the order key.
-    sort_key = [F.col(ts_col)] + [x for c in tiebreak for x in (F.col(c).isNull(), F.col(c))]
-    last = (b.groupBy(*keys, "__b")
-            .agg(F.max(F.struct(*[k.alias(f"o{i}") for i, k in enumerate(sort_key)],
-                                *[F.col(c).alias(c) for c in carry])).alias("__last")))
-    wk = Window.partitionBy(*keys).orderBy("__b")
-    prev_bucket = last.select(*keys, "__b", F.lag("__last").over(wk).alias("__prev"))
-    joined = join_small(inner, prev_bucket, list(keys) + ["__b"], how="left")
-    out = joined.select(*df.columns, *[
-        F.when(F.col("__first"), F.col(f"__prev.{c}")).otherwise(F.col(f"__lag_{c}")).alias(f"{prefix}{c}")
+                     (F.row_number().over(w) == 1).alias("__first"),
+                     (F.row_number().over(w_rev) == 1).alias("__last"))
+    ends = inner.filter("__last").select("__key", "__b", *[F.col(c).alias(f"__l_{c}") for c in carry])
+    wk = Window.partitionBy("__key").orderBy("__b")
+    prev = ends.select("__key", "__b", *[F.lag(f"__l_{c}").over(wk).alias(f"__p_{c}") for c in carry])
+    joined = inner.join(prev, ["__key", "__b"], "left")
+    return joined.select(*df.columns, *[
+        F.when(F.col("__first"), F.col(f"__p_{c}")).otherwise(F.col(f"__lag_{c}")).alias(f"{prefix}{c}")
         for c in carry])
-    return out

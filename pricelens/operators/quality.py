@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,34 +127,47 @@ MODEL_TESTS_RESULT = "model string, column_name string, test string, severity st
 
 def model_tests(staged: DataFrame, cleaned: DataFrame, summary: DataFrame, features: DataFrame,
                 comparison: DataFrame) -> DataFrame:
-    """The eleven schema tests; a warn-severity failure reports 'warn'."""
-    spark = staged.sparkSession
+    """The eleven schema tests; a warn-severity failure reports 'warn'.
 
-    def nulls(df, col):
-        return df.agg(F.count_if(F.col(col).isNull()).alias("n")).first()["n"]
+    The cleaned table is cached for the duration, so the derived tables
+    built from it are not recomputed from the raw rows; checks on one table
+    share a single aggregate.
+    """
+    spark = staged.sparkSession
+    def nulls(c):
+        return F.count_if(F.col(c).isNull())
 
     def repeated_values(df, col):
         return (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1).count())
 
+    cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        st = staged.agg(nulls("product_id").alias("a"), nulls("price").alias("b")).first()
+        cl = cleaned.agg(nulls("product_id").alias("a"), nulls("price").alias("b")).first()
+        cl_dup = repeated_values(cleaned, "product_id")
+        sm = summary.agg(nulls("source").alias("a"), nulls("total_products").alias("b")).first()
+        ft = features.agg(nulls("product_id").alias("a"), F.count_if(F.col("price") < 0).alias("b")).first()
+        ft_dup = repeated_values(features, "product_id")
+        cp = comparison.agg(nulls("avg_price").alias("a")).first()
+    finally:
+        cleaned.unpersist()
     tests = [
-        ("stage_prices", "product_id", "not_null", "error", lambda: nulls(staged, "product_id")),
-        ("stage_prices", "price", "not_null", "error", lambda: nulls(staged, "price")),
-        ("latest_prices", "product_id", "not_null", "error", lambda: nulls(cleaned, "product_id")),
-        ("latest_prices", "product_id", "unique", "warn", lambda: repeated_values(cleaned, "product_id")),
-        ("latest_prices", "price", "not_null", "error", lambda: nulls(cleaned, "price")),
-        ("source_category_summary", "source", "not_null", "error", lambda: nulls(summary, "source")),
-        ("source_category_summary", "total_products", "not_null", "error",
-         lambda: nulls(summary, "total_products")),
-        ("analysis_features", "product_id", "unique", "error", lambda: repeated_values(features, "product_id")),
-        ("analysis_features", "product_id", "not_null", "error", lambda: nulls(features, "product_id")),
-        ("analysis_features", "price", "accepted_range", "error",
-         lambda: features.filter(F.col("price") < 0).count()),
-        ("retailer_comparison", "avg_price", "not_null", "error", lambda: nulls(comparison, "avg_price")),
+        ("stage_prices", "product_id", "not_null", "error", st.a),
+        ("stage_prices", "price", "not_null", "error", st.b),
+        ("latest_prices", "product_id", "not_null", "error", cl.a),
+        ("latest_prices", "product_id", "unique", "warn", cl_dup),
+        ("latest_prices", "price", "not_null", "error", cl.b),
+        ("source_category_summary", "source", "not_null", "error", sm.a),
+        ("source_category_summary", "total_products", "not_null", "error", sm.b),
+        ("analysis_features", "product_id", "unique", "error", ft_dup),
+        ("analysis_features", "product_id", "not_null", "error", ft.a),
+        ("analysis_features", "price", "accepted_range", "error", ft.b),
+        ("retailer_comparison", "avg_price", "not_null", "error", cp.a),
     ]
     rows = []
-    for model, col, test, severity, run in tests:
-        failures = int(run())
+    for model, col, test, severity, failures in tests:
+        failures = int(failures)
         status = "pass" if failures == 0 else ("warn" if severity == "warn" else "fail")
         rows.append((model, col, test, severity, failures, status))
     return spark.createDataFrame(rows, MODEL_TESTS_RESULT)

@@ -436,9 +436,9 @@ def regression_summary(features: DataFrame, y: str, xs: list[str], order_col: st
     kurt = mm.m4 / mm.m2 ** 2 if mm.m2 else None
     omnibus, omni_p = _omnibus(skew, kurt, n)
     jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4.0) if skew is not None else None
-    resid_rows = features.select(F.col(order_col), *[F.col(t) for t in tiebreak], e.alias("__e"),
-                                 F.lit(0).alias("__k")).filter(F.col(order_col).isNotNull())
-    lagged = previous_row(resid_rows, ["__k"], order_col, tiebreak, ["__e"])
+    resid_rows = features.select(F.col(order_col), *[F.col(t) for t in tiebreak], e.alias("__e")) \
+        .filter(F.col(order_col).isNotNull())
+    lagged = previous_row(resid_rows, [], order_col, tiebreak, ["__e"])
     dw_parts = lagged.agg(F.sum((F.col("__e") - F.col("prev___e")) ** 2).alias("num"),
                           F.sum(F.col("__e") ** 2).alias("den")).first()
     dw = dw_parts.num / dw_parts.den if dw_parts.den else None

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators.catalog import build_catalog
@@ -45,3 +48,21 @@ class Inputs:
         """Retailer names from the fixed four-row retailers table."""
         rows = self.table("retailers").select("source").limit(1000).collect()
         return sorted(r.source for r in rows if r.source is not None)
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` cached while a multi-pass computation runs over it.
+
+    Cached blocks lost with an executor are recomputed from lineage.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def local_copy(df: DataFrame) -> DataFrame:
+    """A small, bounded result (a few rows per group, bin or term) held locally."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import marts, stats
-from pricelens.plans.inputs import Inputs
+from pricelens.plans.inputs import Inputs, cached, local_copy
 
 
 def _features(inputs: Inputs) -> DataFrame:
@@ -35,17 +35,19 @@ def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.price_regression(regression_inputs(Inputs(spark, data_dir).catalog()))
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return stats.price_regression(regression_inputs(cat))
 
 
 def retailer_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.retailer_regression(_features(Inputs(spark, data_dir)))
+    with cached(_features(Inputs(spark, data_dir))) as feats:
+        return stats.retailer_regression(feats)
 
 
 def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = regression_inputs(Inputs(spark, data_dir).catalog())
-    return stats.regression_summary(feats, "price", ["discount_pct", "rating", "time_norm"],
-                                    "scraped_at", ["product_id"])
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return stats.regression_summary(regression_inputs(cat), "price", ["discount_pct", "rating", "time_norm"],
+                                        "scraped_at", ["product_id"])
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +63,28 @@ def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFram
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    return stats.histogram(Inputs(spark, data_dir).catalog(), "price", bins)
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return local_copy(stats.histogram(cat, "price", bins))
 
 
 def discount_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    cat = Inputs(spark, data_dir).catalog().filter(F.col("discount_pct") > 0)
-    return stats.histogram(cat, "discount_pct", bins)
+    with cached(Inputs(spark, data_dir).catalog().filter(F.col("discount_pct") > 0)) as cat:
+        return local_copy(stats.histogram(cat, "discount_pct", bins))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    return stats.histogram(marts.source_residuals(Inputs(spark, data_dir).catalog()), "residual", bins)
+    with cached(marts.source_residuals(Inputs(spark, data_dir).catalog())) as res:
+        return local_copy(stats.histogram(res, "residual", bins))
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.box_summary(Inputs(spark, data_dir).catalog(), "price", "source")
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return local_copy(stats.box_summary(cat, "price", "source"))
 
 
 def price_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    return stats.density(Inputs(spark, data_dir).catalog(), "price", points)
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return local_copy(stats.density(cat, "price", points))
 
 
 def t_test(spark: SparkSession, data_dir: str, a: str = "souk.example",
@@ -104,20 +110,24 @@ def mean_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> D
 
 def mann_whitney(spark: SparkSession, data_dir: str, cat1: str = "Informatique",
                  cat2: str = "Smartphones") -> DataFrame:
-    return stats.mann_whitney(Inputs(spark, data_dir).catalog(), "price", "virtual_category", cat1, cat2)
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return stats.mann_whitney(cat, "price", "virtual_category", cat1, cat2)
 
 
 def effect_size(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
-    return stats.effect_size(Inputs(spark, data_dir).catalog(), "price", "source", a, b)
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return stats.effect_size(cat, "price", "source", a, b)
 
 
 def statistical_power(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None,
                       alpha: float = 0.05) -> DataFrame:
-    return stats.statistical_power(Inputs(spark, data_dir).catalog(), "price", "source", a, b, alpha)
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return stats.statistical_power(cat, "price", "source", a, b, alpha)
 
 
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.normality_test(_features(Inputs(spark, data_dir)), "price")
+    with cached(_features(Inputs(spark, data_dir))) as feats:
+        return stats.normality_test(feats, "price")
 
 
 def tukey_hsd(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:

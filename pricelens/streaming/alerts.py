@@ -26,37 +26,47 @@ STATE_SCHEMA = "price double, scraped_at timestamp"
 
 
 def _alerts(threshold: float):
+    columns = ["product_id", "name", "source", "scraped_at", "price", "previous_price", "previous_at", "change_pct"]
+
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["loaded_at", "scraped_at", "url", "price"], na_position="last", kind="mergesort")
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(["loaded_at", "scraped_at", "url", "price"], na_position="last",
+                                  kind="mergesort")
         if state.exists:
             last_price, last_at = state.get
-            last_at = pd.Timestamp(last_at) if last_at is not None else None
+            last_at = pd.Timestamp(last_at)
         else:
             last_price, last_at = None, None
         out = []
-        for row in pdf.itertuples(index=False):
-            ts = pd.Timestamp(row.scraped_at)
-            if last_at is not None and not ts > last_at:
-                continue
-            if last_at is not None and last_price:
-                change = 100.0 * (row.price - last_price) / last_price
+        times = pdf["scraped_at"].tolist()
+        prices = pdf["price"].tolist()
+        for i, (ts, price) in enumerate(zip(times, prices)):
+            ts = pd.Timestamp(ts)
+            if last_at is not None:
+                if not ts > last_at:
+                    continue
+                change = 100.0 * (price - last_price) / last_price
                 if abs(change) > threshold:
-                    out.append((row.product_id, row.name, row.source, ts, row.price, last_price, last_at, change))
-            last_price, last_at = row.price, ts
+                    out.append((key[0], pdf["name"].iat[i], pdf["source"].iat[i], ts, price, last_price,
+                                last_at, change))
+            last_price, last_at = price, ts
         if last_at is not None:
             state.update((float(last_price), last_at.to_pydatetime()))
-        yield pd.DataFrame(out, columns=["product_id", "name", "source", "scraped_at", "price",
-                                         "previous_price", "previous_at", "change_pct"])
+        if out:
+            yield pd.DataFrame(out, columns=columns)
     return update
 
 
 def run_alerts(spark: SparkSession, landing_dir: str, output_dir: str, state_dir: str,
-               threshold: float = 10, files_per_trigger: int = 1) -> None:
+               threshold: float = 10, files_per_trigger: int | None = None) -> None:
     """Process all arrived observation files, appending alerts to ``output_dir``."""
     ensure_utc(spark)
-    obs = (spark.readStream.schema(PRICE_OBSERVATIONS)
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(PRICE_OBSERVATIONS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    obs = reader.parquet(landing_dir)
     staged = stage_prices(obs, carry=("loaded_at",))
     valid = (price_history(staged).filter(F.col("scraped_at").isNotNull())
              .select("product_id", "name", "source", "scraped_at", "url", "price", "loaded_at"))

@@ -74,15 +74,17 @@ def default_state_dir(spark: SparkSession, name: str = "stream-refresh") -> str:
     return f"{shared_dir(spark)}/pricelens-streams/{name}"
 
 
-def run_refresh(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> None:
+def run_refresh(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None) -> None:
     """Process every observation file that has arrived and not been processed.
 
     Progress is checkpointed under ``state_dir``, so a restart resumes after
     the last committed micro-batch without losing or repeating rows.
     """
     ensure_utc(spark)
-    stream = (spark.readStream.schema(PRICE_OBSERVATIONS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    reader = spark.readStream.schema(PRICE_OBSERVATIONS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(landing_dir)
     query = (stream.writeStream.foreachBatch(_process(state_dir))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
