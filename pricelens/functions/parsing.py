@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NBSP = " "
+NBSP = "\u00a0"
 
 # Plain decimal: an optional '-', digits and at most one '.'.
 PLAIN_DECIMAL = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
