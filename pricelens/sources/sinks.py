@@ -41,20 +41,31 @@ def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
     return write_table(df, warehouse_path(df.sparkSession, name))
 
 
+def _csv_field(col: F.Column, dtype: T.DataType) -> F.Column:
+    """One CSV field: strings quoted with embedded quotes doubled, NULL empty."""
+    if isinstance(dtype, T.StringType):
+        return F.when(col.isNull(), F.lit("")).otherwise(
+            F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.coalesce(col.cast("string"), F.lit(""))
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """UTF-8 CSV with a header, every string quoted, NULL as empty, CRLF line ends.
 
-    Returns the rows read back from the written file.
+    Lines are formatted with column expressions and written as text, so a
+    line break inside a value is kept byte for byte (the CSV writer would
+    rewrite it to the line separator). Every part file starts with the
+    header: the first row of each partition carries it.
     """
-    (df.write.mode("overwrite")
-     .option("header", True).option("quoteAll", True).option("emptyValue", "")
-     .option("nullValue", "").option("lineSep", "\r\n").option("encoding", "UTF-8")
-     .option("escape", '"')
-     .csv(path))
+    header = ",".join('"' + f.name.replace('"', '""') + '"' for f in df.schema.fields)
+    line = F.concat_ws(",", *[_csv_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields])
+    first_in_partition = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
+    text = df.select(F.when(first_in_partition, F.concat(F.lit(header + "\r\n"), line))
+                     .otherwise(line).alias("value"))
+    text.write.mode("overwrite").option("lineSep", "\r\n").option("compression", "none").text(path)
     return (df.sparkSession.read.schema(df.schema)
             .option("header", True).option("multiLine", True).option("escape", '"')
-            .option("lineSep", "\r\n").option("encoding", "UTF-8")
-            .csv(path))
+            .option("lineSep", "\r\n").option("encoding", "UTF-8").csv(path))
 
 
 def _json_safe(col: F.Column, dtype: T.DataType) -> F.Column:
