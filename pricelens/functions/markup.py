@@ -78,8 +78,9 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                for node in self.stack[i:]:
-                    node.closed = True
+                # Only the element whose end tag this is counts as closed;
+                # elements left open inside it end implicitly.
+                self.stack[i].closed = True
                 del self.stack[i:]
                 return
 

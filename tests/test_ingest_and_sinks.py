@@ -13,7 +13,7 @@ from pricelens.rules import CatalogRules
 from pricelens.schemas import LISTING_FEED, LISTING_TEXT_FIELDS, RETAILERS
 from pricelens.sources import sinks
 
-NBSP = " "
+NBSP = "\u00a0"
 RETAILER_ROWS = [
     ("souk.example", "souk_ma.json", "https://www.souk.example", "product_cards", "comma_thousands_dhs", "MAD"),
     ("globalmart.example", "globalmart_ma.json", "https://www.globalmart.example", "search_results",
