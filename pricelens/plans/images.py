@@ -53,3 +53,10 @@ def add_image_column(spark: SparkSession, data_dir: str, column: str = "image_ur
     if sinks.current_version(spark, path) is None:
         sinks.write_version(raw, path)
     return sinks.add_column(spark, path, column, dtype)
+
+
+def image_merge_report(spark: SparkSession, data_dir: str, key_len: int = 500) -> DataFrame:
+    """Matched and unmatched cleaned rows of an image repair, without writing it."""
+    inputs = Inputs(spark, data_dir)
+    lookup = images.build_image_lookup(inputs.table("image_refs"), key_len)
+    return merge_report(images.merge_images(inputs.cleaned, lookup, key_len))
