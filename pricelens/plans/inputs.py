@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.operators.catalog import build_catalog
 from pricelens.operators.prepare import latest_prices, price_history, stage_prices
@@ -35,7 +36,11 @@ class Inputs:
 
     @cached_property
     def history(self) -> DataFrame:
-        return price_history(self.staged)
+        # The same rows as filtering the staged view; stated on the stored
+        # columns as well so the Parquet scan can skip on price and name.
+        raw = self.table("price_observations").filter(
+            (F.col("price") > 0) & F.col("product_name").isNotNull())
+        return price_history(stage_prices(raw))
 
     @cached_property
     def cleaned(self) -> DataFrame:
