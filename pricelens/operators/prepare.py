@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.identity import product_id
@@ -39,34 +39,28 @@ def price_history(staged: DataFrame) -> DataFrame:
                          & F.col("product_id").isNotNull())
 
 
-def _asc_nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
-
-
-def latest_order_key() -> Column:
-    """Struct whose ascending order is the 'newest row first' order.
+def latest_order() -> list[Column]:
+    """The 'newest row first' order within a product.
 
     Latest scraped_at first (NULL oldest), then smallest url, price,
     old_price, discount_pct, rating, image_url, category, currency, each with
-    NULLs last; the remaining columns make the choice fully deterministic.
+    NULLs last; name and source make the choice fully deterministic.
     """
-    parts = [F.col("scraped_at").isNull(), -F.unix_micros("scraped_at")]
-    for c in ("url", "price", "old_price", "discount_pct", "rating", "image_url", "category",
-              "currency", "name", "source"):
-        parts += _asc_nulls_last(c)
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    return [F.col("scraped_at").desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in ("url", "price", "old_price", "discount_pct", "rating",
+                                             "image_url", "category", "currency", "name", "source")]
 
 
 def latest_prices(history: DataFrame) -> DataFrame:
     """The newest valid row per product_id (the cleaned table).
 
-    Expressed as a grouped minimum over (order key, row) rather than a window:
-    the aggregate combines map-side, so a product holding a large share of all
-    rows is reduced inside each input task before the shuffle.
+    ``row_number() == 1`` lets the optimizer insert a partial
+    ``WindowGroupLimit`` before the shuffle: every scan task keeps only its
+    best row per product, so a product holding a large share of all rows is
+    reduced map-side, and the final limit after the shuffle sees at most one
+    row per product per task.
     """
-    picked = (history
-              .groupBy("product_id")
-              .agg(F.min(F.struct(latest_order_key().alias("key"),
-                                  F.struct(*[F.col(c) for c in STAGED_COLUMNS]).alias("row")))
-                   .alias("best")))
-    return picked.select([F.col("best.row")[c].alias(c) for c in STAGED_COLUMNS])
+    w = Window.partitionBy("product_id").orderBy(*latest_order())
+    return (history.withColumn("__rn", F.row_number().over(w))
+            .filter(F.col("__rn") == 1)
+            .select(*STAGED_COLUMNS))
