@@ -188,6 +188,149 @@ lagged AS (
 SELECT *, 100 * (price - previous_price) / previous_price AS change_pct FROM lagged
 WHERE previous_at IS NOT NULL AND abs(100 * (price - previous_price) / previous_price) > 10"""
 
+# Unicode white space, as a DuckDB (RE2) character class.
+_WS = r"[\pZ\t\n\x0B\f\r\x{85}\x{1C}-\x{1F}\x{FEFF}]"
+
+
+def _trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _first_non_empty(*cols: str) -> str:
+    return "coalesce(" + ", ".join(f"CASE WHEN {_trim(c)} = '' THEN NULL ELSE {c} END" for c in cols) + ")"
+
+
+VALUE_COUNTS_BY_CATEGORY = """
+SELECT CAST(category AS VARCHAR) AS value, count(*) AS rows FROM price_observations GROUP BY 1"""
+ROLLUP_COUNTS = CLEANED_CTES + """
+SELECT CASE WHEN grouping(source, category) = 0 THEN 'pair'
+            WHEN grouping(source, category) = 1 THEN 'source' ELSE 'total' END AS level,
+       source, category, count(*) AS rows
+FROM cleaned GROUP BY ROLLUP (source, category)"""
+IMAGE_COVERAGE = CLEANED_CTES + f""",
+flagged AS (SELECT source, coalesce({_trim('image_url')} <> '', false) AS has FROM cleaned)
+SELECT CASE WHEN grouping(source) = 0 THEN 'source' ELSE 'total' END AS level, source,
+       count(*) AS rows, count(*) FILTER (WHERE has) AS with_image,
+       count(*) FILTER (WHERE NOT has) AS without_image,
+       100.0 * count(*) FILTER (WHERE has) / count(*) AS pct_with
+FROM flagged GROUP BY ROLLUP (source)"""
+CATEGORY_AUDIT = CLEANED_CTES + """
+SELECT category, count(*) AS rows,
+       CASE WHEN category IN ('Informatique', 'Telephones & Smartphones', 'Electromenager') THEN 0
+            ELSE count(*) END AS outside_whitelist,
+       count(*) FILTER (WHERE contains(lower(name), 'tv') OR contains(lower(name), 'tablet')
+                        OR contains(lower(name), 'ipad')) AS tv_or_tablet
+FROM cleaned GROUP BY category"""
+DISCOUNT_TIERS = CATALOG_CTES + """
+SELECT product_id, discount_pct,
+       CASE WHEN discount_pct >= 50 THEN 'high' WHEN discount_pct >= 30 THEN 'medium' ELSE 'low' END AS tier,
+       old_price - price AS savings
+FROM catalog"""
+MODEL_READINESS = CATALOG_CTES + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE price IS NULL) AS null_price,
+       count(*) FILTER (WHERE discount_pct IS NULL) AS null_discount,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE scraped_at IS NULL) AS null_scraped_at,
+       count(*) FILTER (WHERE price IS NOT NULL AND discount_pct IS NOT NULL AND rating IS NOT NULL
+                        AND scraped_at IS NOT NULL) AS complete_rows,
+       count(*) FILTER (WHERE price IS NOT NULL AND discount_pct IS NOT NULL AND rating IS NOT NULL
+                        AND scraped_at IS NOT NULL) >= 10 AS enough
+FROM catalog"""
+LEAKS_PER_WORD = CATALOG_CTES + """
+SELECT w.term AS word, (SELECT count(*) FROM catalog) AS surviving_rows,
+       (SELECT count(*) FROM catalog c WHERE contains(lower(c.name), w.term)) AS leaks
+FROM catalog_rules w WHERE w.list_name = 'listing_junk'"""
+KEYWORD_SAMPLES = CLEANED_CTES + """,
+hits AS (
+  SELECT w.term AS word, c.product_id, c.name, c.source,
+         row_number() OVER (PARTITION BY w.term ORDER BY c.product_id) AS rn
+  FROM catalog_rules w JOIN cleaned c ON contains(lower(c.name), w.term)
+  WHERE w.list_name = 'unbounded_terms'
+)
+SELECT word, product_id, name, source FROM hits WHERE rn <= 5"""
+SEARCH_NEXON_256 = CATALOG_CTES + """
+SELECT product_id, name, source, virtual_category, price FROM catalog
+WHERE (regexp_matches(lower(name), '\\bnexon\\b') OR regexp_matches(lower(virtual_category), '\\bnexon\\b'))
+  AND (regexp_matches(lower(name), '\\b256\\b') OR regexp_matches(lower(virtual_category), '\\b256\\b'))"""
+DISTINCT_PRODUCT_COUNTS = CATALOG_CTES + """
+SELECT 'all' AS grouping, CAST(NULL AS VARCHAR) AS group_value,
+       (SELECT count(*) FROM (SELECT DISTINCT name, source FROM catalog)) AS products
+UNION ALL
+SELECT 'source', source, count(DISTINCT name) FROM catalog GROUP BY source
+UNION ALL
+SELECT 'category', virtual_category, count(DISTINCT name) FROM catalog GROUP BY virtual_category"""
+SOURCE_RESIDUALS = CATALOG_CTES + """
+SELECT product_id, source, price, price - avg(price) OVER (PARTITION BY source) AS residual FROM catalog"""
+PRICE_MATRIX = CATALOG_CTES + """,
+cats AS (SELECT DISTINCT virtual_category AS category FROM catalog),
+srcs AS (SELECT source FROM retailers),
+means AS (SELECT virtual_category AS category, source, avg(price) AS m FROM catalog GROUP BY 1, 2)
+SELECT c.category, s.source, CAST(coalesce(round(m.m), 0) AS BIGINT) AS mean_price
+FROM cats c CROSS JOIN srcs s LEFT JOIN means m ON m.category = c.category AND m.source = s.source"""
+RETAILER_COMPARISON = CLEANED_CTES + """,
+per_price AS (SELECT source, category, price, count(*) AS volume FROM cleaned GROUP BY 1, 2, 3),
+med AS (SELECT source, category, round(median(price), 2) AS median_price FROM per_price GROUP BY 1, 2)
+SELECT p.source, p.category, p.price, p.volume, round(p.price, 2) AS avg_price, m.median_price
+FROM per_price p JOIN med m ON p.source IS NOT DISTINCT FROM m.source AND p.category = m.category"""
+RULE_DIFF = CLEANED_CTES + """,
+pat AS (
+  SELECT (SELECT string_agg(term, '|') FROM catalog_rules WHERE list_name = 'bounded_terms') AS b,
+         (SELECT string_agg(term, '|') FROM catalog_rules WHERE list_name = 'unbounded_terms') AS u
+)
+SELECT DISTINCT name FROM cleaned, pat
+WHERE name IS NOT NULL
+  AND (regexp_matches(lower(name), '(?:' || b || ')') OR regexp_matches(lower(name), '(?:' || u || ')'))
+  AND NOT (regexp_matches(lower(name), '\\b(?:' || b || ')\\b') OR regexp_matches(lower(name), '(?:' || u || ')'))"""
+CATEGORY_FROM_URL = """
+SELECT feed_file, record_no, url,
+  CASE WHEN (SELECT bool_or(contains(lower(coalesce(f.url, '')), term)) FROM catalog_rules WHERE list_name = 'url_computing') THEN 'Informatique'
+       WHEN (SELECT bool_or(contains(lower(coalesce(f.url, '')), term)) FROM catalog_rules WHERE list_name = 'url_phone') THEN 'Telephones & Smartphones'
+       WHEN (SELECT bool_or(contains(lower(coalesce(f.url, '')), term)) FROM catalog_rules WHERE list_name = 'url_appliance') THEN 'Electromenager'
+  END AS url_category
+FROM listing_feed f"""
+JUNK_FLAGS = f"""
+WITH t AS (SELECT feed_file, record_no, url,
+                  coalesce({_first_non_empty('product_name', 'name', 'title')}, 'Unknown') AS title
+           FROM listing_feed)
+SELECT feed_file, record_no, title,
+  coalesce((SELECT bool_or(contains(lower(coalesce(t.url, '')), term)) FROM catalog_rules WHERE list_name = 'url_sections'), false)
+  OR coalesce((SELECT bool_or(contains(lower(t.title), term)) FROM catalog_rules WHERE list_name = 'listing_junk'), false)
+  AS is_junk
+FROM t"""
+IMAGE_LOOKUP = f"""
+WITH r AS (
+  SELECT substr({_trim('product_name')}, 1, 500) AS product_name, substr(image_url, 1, 500) AS image_url,
+         row_number() OVER (PARTITION BY substr({_trim('product_name')}, 1, 500)
+                            ORDER BY captured_at DESC, ref_file DESC, record_no DESC) AS rn
+  FROM image_refs
+  WHERE coalesce({_trim('product_name')}, '') <> '' AND coalesce({_trim('image_url')}, '') <> ''
+)
+SELECT product_name, image_url FROM r WHERE rn = 1"""
+JOIN_IMAGES = CLEANED_CTES + """
+SELECT c.product_id, c.name, r.image_url AS ref_image_url
+FROM cleaned c LEFT JOIN image_refs r ON c.name = r.product_name"""
+MATCHED_NAMES = CLEANED_CTES + f"""
+SELECT DISTINCT c.name FROM cleaned c
+WHERE c.name IS NOT NULL AND EXISTS (
+  SELECT 1 FROM image_refs r
+  WHERE coalesce({_trim('r.image_url')}, '') <> ''
+    AND substr({_trim('r.product_name')}, 1, 300) = substr({_trim('c.name')}, 1, 300))"""
+BROWSE_FIRST_PAGE = CATALOG_CTES + """,
+collapsed AS (
+  SELECT name, source, min(price) AS price, min(old_price) AS old_price, max(discount_pct) AS discount_pct,
+         max(rating) AS rating, min(currency) AS currency, min(virtual_category) AS category,
+         min(image_url) AS image_url, min(url) AS url, max(scraped_at) AS scraped_at
+  FROM catalog GROUP BY name, source
+),
+ranked AS (
+  SELECT row_number() OVER (ORDER BY scraped_at DESC NULLS LAST, name NULLS LAST, source NULLS LAST) AS rank, *
+  FROM collapsed
+)
+SELECT rank, name, source, price, old_price, discount_pct, rating, currency, category, image_url, url, scraped_at,
+       (SELECT count(*) FROM collapsed) AS total,
+       CAST(ceil((SELECT count(*) FROM collapsed) / 50.0) AS BIGINT) AS total_pages
+FROM ranked WHERE rank <= 50"""
+
 ALL = {
     "stage_prices": STAGED_ROWS,
     "price_history": VALID_HISTORY,
@@ -215,4 +358,24 @@ ALL = {
     "discount_coverage": DISCOUNT_COVERAGE,
     "price_velocity": PRICE_VELOCITY,
     "price_change_alerts": PRICE_CHANGE_ALERTS,
+    "distinct_values": VALUE_COUNTS_BY_CATEGORY,
+    "value_counts": ROLLUP_COUNTS,
+    "image_coverage": IMAGE_COVERAGE,
+    "category_audit": CATEGORY_AUDIT,
+    "discount_tiers": DISCOUNT_TIERS,
+    "model_readiness": MODEL_READINESS,
+    "leak_check": LEAKS_PER_WORD,
+    "keyword_samples": KEYWORD_SAMPLES,
+    "search_catalog": SEARCH_NEXON_256,
+    "distinct_product_counts": DISTINCT_PRODUCT_COUNTS,
+    "source_residuals": SOURCE_RESIDUALS,
+    "price_matrix": PRICE_MATRIX,
+    "retailer_comparison": RETAILER_COMPARISON,
+    "rule_diff": RULE_DIFF,
+    "categorize_by_url": CATEGORY_FROM_URL,
+    "junk_flags": JUNK_FLAGS,
+    "build_image_lookup": IMAGE_LOOKUP,
+    "join_images": JOIN_IMAGES,
+    "matched_names": MATCHED_NAMES,
+    "browse_products": BROWSE_FIRST_PAGE,
 }
