@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.operators import marts, quality
 from pricelens.operators.catalog import rule_diff as rule_diff_op

@@ -13,7 +13,6 @@ row replaces the snapshot row only when it wins the order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.operators.prepare import latest_prices, price_history, stage_prices
 from pricelens.schemas import PRICE_OBSERVATIONS, STAGED
