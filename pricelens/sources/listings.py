@@ -29,8 +29,10 @@ def read_listings(spark: SparkSession, paths: list[str] | str, multiline: bool =
 
 
 def write_listings(df: DataFrame, path: str) -> DataFrame:
-    """One UTF-8 JSON-lines output per retailer (folder ``source=<retailer>``),
-    replacing the previous outputs."""
-    (df.write.mode("overwrite").partitionBy("source").option("encoding", "UTF-8")
+    """One UTF-8 JSON-lines output per retailer (folder ``retailer=<source>``),
+    replacing the previous outputs. Records keep their own ``source`` field,
+    so they read back through ``read_listings`` unchanged."""
+    (df.withColumn("retailer", F.coalesce(F.col("source"), F.lit("unknown")))
+     .write.mode("overwrite").partitionBy("retailer").option("encoding", "UTF-8")
      .option("ignoreNullFields", False).json(path))
-    return df.sparkSession.read.json(path)
+    return read_listings(df.sparkSession, f"{path}/*/*.json")
