@@ -143,3 +143,19 @@ def rule_diff(cleaned: DataFrame, rules: CatalogRules) -> DataFrame:
     relaxed = matches_any(lname, bounded, bounded=True) | matches_any(lname, unbounded)
     return (cleaned.filter(F.col("name").isNotNull() & strict & ~relaxed)
             .select("name").distinct())
+
+
+def exclude_substrings(df: DataFrame, terms: list[str], case_sensitive: bool = False,
+                       column: str = "name") -> DataFrame:
+    """Drop rows whose text contains any of ``terms`` (plain substrings)."""
+    from pricelens.functions.text import contains_any
+    text = F.col(column) if case_sensitive else F.lower(F.col(column))
+    chosen = list(terms) if case_sensitive else [t.lower() for t in terms]
+    return df.filter(~F.coalesce(contains_any(text, chosen), F.lit(False)))
+
+
+def name_length_filter(df: DataFrame, limit: int = 300, inverse: bool = False) -> DataFrame:
+    """Names shorter than ``limit`` characters, or with ``inverse`` the rows
+    such a limit would remove."""
+    short = F.length("name") < limit
+    return df.filter(~short if inverse else short)

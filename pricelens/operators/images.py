@@ -74,3 +74,19 @@ def matched_names(cleaned: DataFrame, refs: DataFrame, key_len: int = 300,
             .select(_key("product_name", key_len).alias("__k")).filter(F.col("__k").isNotNull()).distinct())
     return (rows.join(keys, _key("name", key_len) == keys["__k"], "left_semi")
             .select("name").distinct())
+
+
+def merge_update(target: DataFrame, updates: DataFrame, on: str, columns: list[str]) -> DataFrame:
+    """Match-only MERGE: target rows whose ``on`` value has an update take the
+    update's ``columns``; other rows are unchanged; nothing is inserted.
+
+    Raises when an ``on`` value has two or more update rows, as SQL MERGE does.
+    """
+    repeated = updates.groupBy(on).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    if repeated.limit(1).count():
+        raise ValueError("merge update matched a target row more than once")
+    upd = updates.select(F.col(on).alias("__on"), *[F.col(c).alias(f"__u_{c}") for c in columns])
+    joined = target.join(upd, target[on] == upd["__on"], "left")
+    matched = F.col("__on").isNotNull()
+    return joined.select(*[F.when(matched, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) if c in columns
+                           else F.col(c) for c in target.columns])

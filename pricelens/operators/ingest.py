@@ -210,3 +210,18 @@ def history_rows(parsed: DataFrame, now) -> DataFrame:
     latest = (rows.groupBy("row_key", "source")
               .agg(F.max(F.struct("feed_file", "record_no", "price_cf", "metadata_cf", "agg_cf")).alias("w")))
     return latest.select("row_key", "source", "w.price_cf", "w.metadata_cf", "w.agg_cf")
+
+
+def fill_metadata(df: DataFrame, source: str, now) -> DataFrame:
+    """Fill source and scraped_at where missing or empty."""
+    return (df.withColumn("source", F.coalesce(blank_to_null(F.col("source")), F.lit(source)))
+            .withColumn("scraped_at", F.coalesce(F.col("scraped_at").cast("timestamp"),
+                                                 F.lit(now).cast("timestamp"))))
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Concatenate retailer feeds whose fields differ, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -36,3 +36,19 @@ def write_listings(df: DataFrame, path: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("retailer").option("encoding", "UTF-8")
      .option("ignoreNullFields", False).json(path))
     return read_listings(df.sparkSession, f"{path}/*/*.json")
+
+
+def load_raw(spark: SparkSession, paths: list[str] | str, table_path: str) -> DataFrame:
+    """Load newline-delimited JSON under the eleven-column raw schema and
+    replace the table at ``table_path`` with it."""
+    from pricelens.schemas import RAW
+    from pricelens.sources.sinks import write_table
+    df = spark.read.schema(RAW).option("mode", "PERMISSIVE").json(paths if isinstance(paths, list) else [paths])
+    return write_table(df, table_path)
+
+
+def read_csv_assets(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Every CSV file of ``folder`` (with a header row) under ``schema``; the
+    ``dataset`` column names each row's file by its stem."""
+    df = spark.read.schema(schema).option("header", True).csv(f"{folder.rstrip('/')}/*.csv")
+    return df.withColumn("dataset", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))

@@ -128,3 +128,32 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(f"{path}/{version}")
     spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/{_POINTER}")
     return spark.read.parquet(f"{path}/{version}")
+
+
+def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order and types; absent columns are NULL."""
+    present = set(df.columns)
+    return df.select(*[(F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def append_rows(df: DataFrame, path: str) -> int:
+    """Append rows to a versioned table, aligned to its schema; returns the
+    number of rows appended."""
+    from pyspark.sql import Observation
+    spark = df.sparkSession
+    current = read_versioned(spark, path)
+    seen = Observation("appended")
+    new = align_to(df, current.schema).observe(seen, F.count(F.lit(1)).alias("n"))
+    write_version(current.unionByName(new), path)
+    return int(seen.get["n"])
+
+
+def replace_source(df: DataFrame, path: str, source: str) -> DataFrame:
+    """Remove every row of one retailer from a versioned table and insert the
+    given rows, even when there are none (a static replacement)."""
+    spark = df.sparkSession
+    current = read_versioned(spark, path)
+    kept = current.filter(~F.col("source").eqNullSafe(F.lit(source)))
+    incoming = align_to(df, current.schema).withColumn("source", F.lit(source))
+    return write_version(kept.unionByName(incoming), path)
