@@ -47,11 +47,13 @@ def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_type: str
     return top.withColumn("rank", F.row_number().over(w).cast(rank_type))
 
 
-def ordered_position(df: DataFrame, file_col: str, seq_col: str, block: int = 100_000) -> DataFrame:
+def ordered_position(df: DataFrame, file_col: str, seq_col: str, block: int = 100_000,
+                     within_file: bool = False) -> DataFrame:
     """0-based position of each row in (file_col, seq_col) order over all rows.
 
     Rows are cut into blocks of consecutive ``seq_col`` values within a file,
     so no task holds more than ``block`` rows however large one file is.
+    With ``within_file`` positions restart at 0 in every file.
     Block sizes are aggregated, turned into offsets over the (much smaller)
     block table, and each row adds its rank inside its block.
     """
@@ -59,8 +61,10 @@ def ordered_position(df: DataFrame, file_col: str, seq_col: str, block: int = 10
     blk = F.floor(F.col(seq_col) / block)
     tagged = df.withColumn("__blk", blk)
     sizes = tagged.groupBy(file_col, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per block: a running sum over the block table gives each offset.
-    w_all = Window.orderBy(F.col(file_col).asc_nulls_first(), F.col("__blk").asc_nulls_first())
+    # One row per block: a running sum over the block table gives each offset
+    # (restarting at every file with ``within_file``).
+    w_all = (Window.partitionBy(file_col) if within_file else Window).orderBy(
+        F.col(file_col).asc_nulls_first(), F.col("__blk").asc_nulls_first())
     offsets = sizes.select(file_col, "__blk",
                            (F.sum("__n").over(w_all.rowsBetween(Window.unboundedPreceding, 0))
                             - F.col("__n")).alias("__off"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators.common import ordered_position
 from pricelens.schemas import LISTING_RECORD, LISTING_TEXT_FIELDS
 
 
@@ -22,10 +23,10 @@ def read_listings(spark: SparkSession, paths: list[str] | str, multiline: bool =
     df = reader.json(paths if isinstance(paths, list) else [paths])
     df = df.select("*", F.col("_metadata.file_path").alias("feed_file"),
                    F.monotonically_increasing_id().alias("__seq"))
-    # Within one file, scan order is file order; a file's splits are read in offset order.
-    w = Window.partitionBy("feed_file").orderBy("__seq")
-    df = df.withColumn("record_no", (F.row_number().over(w) - 1).cast("long"))
-    return df.select("feed_file", "record_no", *LISTING_TEXT_FIELDS)
+    # Scan order is file order, and a file's splits are numbered in offset
+    # order; the split index (the id's upper bits) is a natural bounded block.
+    numbered = ordered_position(df, "feed_file", "__seq", block=1 << 33, within_file=True)
+    return numbered.select("feed_file", F.col("position").alias("record_no"), *LISTING_TEXT_FIELDS)
 
 
 def write_listings(df: DataFrame, path: str) -> DataFrame:

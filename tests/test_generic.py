@@ -62,3 +62,15 @@ def test_substring_and_length_filters(spark):
     assert exclude_substrings(df, ["Villa"], case_sensitive=True).count() == 3
     assert exclude_substrings(df, ["Villa"]).count() == 2
     assert name_length_filter(df).count() == 3 and name_length_filter(df, inverse=True).count() == 1
+
+
+def test_read_listings_numbers_records_in_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="pricelens-feed-")
+    for name, titles in (("souk_ma.json", ["a", "b", "c"]), ("bazar_ma.json", ["x", "y"])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join('{"name": "%s", "price": "1,00 DH"}' % t for t in titles) + "\n")
+    from pricelens.sources.listings import read_listings
+    got = sorted((os.path.basename(r.feed_file), r.record_no, r.name)
+                 for r in read_listings(spark, folder + "/*.json").collect())
+    assert got == [("bazar_ma.json", 0, "x"), ("bazar_ma.json", 1, "y"),
+                   ("souk_ma.json", 0, "a"), ("souk_ma.json", 1, "b"), ("souk_ma.json", 2, "c")]

@@ -94,3 +94,11 @@ def test_ordered_position_matches_global_rank(spark):
     got = {(r.file, r.rec): r.position for r in ordered_position(df, "file", "rec", block=64).collect()}
     want = {key: i for i, key in enumerate(sorted(rows))}
     assert got == want
+
+
+def test_ordered_position_within_file(spark):
+    rows = [("f1", 5), ("f1", 9), ("f2", 1), ("f1", 1 << 34), ("f2", 3 << 33)]
+    df = spark.createDataFrame(rows, "file string, rec long")
+    got = {(r.file, r.rec): r.position for r in ordered_position(df, "file", "rec", block=1 << 33,
+                                                                 within_file=True).collect()}
+    assert got == {("f1", 5): 0, ("f1", 9): 1, ("f1", 1 << 34): 2, ("f2", 1): 0, ("f2", 3 << 33): 1}
