@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import extract
-from pricelens.operators.ingest import Retailers
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_location
 from pricelens.sources.listings import write_listings
@@ -13,7 +12,7 @@ from pricelens.sources.listings import write_listings
 
 def _setup(spark: SparkSession, data_dir: str):
     inputs = Inputs(spark, data_dir)
-    return inputs, inputs.table("listing_pages"), Retailers.load(inputs.table("retailers"))
+    return inputs, inputs.table("listing_pages"), inputs.retailers
 
 
 def extract_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pricelens.rules import CatalogRules, load_rules
 from pricelens.sources.tables import read_table
 
 
+_CONFIG_CACHE: dict = {}
+
+
 class Inputs:
     """Lazily built DataFrames over one data folder."""
 
@@ -26,9 +29,31 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _stamp(self, name: str) -> tuple:
+        """(path, modification time, size) of a stored table, without a job."""
+        path = f"{self.data_dir.rstrip('/')}/{name}.parquet"
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hpath)
+        return path, status.getModificationTime(), status.getLen()
+
+    def _config(self, name: str, build):
+        """A small configuration table's parsed form, cached per process until
+        the stored file changes."""
+        key = (name, self._stamp(name))
+        if key not in _CONFIG_CACHE:
+            _CONFIG_CACHE[key] = build(self.table(name))
+        return _CONFIG_CACHE[key]
+
     @cached_property
     def rules(self) -> CatalogRules:
-        return load_rules(self.table("catalog_rules"))
+        return self._config("catalog_rules", load_rules)
+
+    @cached_property
+    def retailers(self):
+        from pricelens.operators.ingest import Retailers
+        return self._config("retailers", Retailers.load)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -51,8 +76,7 @@ class Inputs:
 
     def retailer_sources(self) -> list[str]:
         """Retailer names from the fixed four-row retailers table."""
-        rows = self.table("retailers").select("source").limit(1000).collect()
-        return sorted(r.source for r in rows if r.source is not None)
+        return sorted(self.retailers.dialect)
 
 
 @contextmanager
