@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +36,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
-    """Publish a model as a temporary view or a fully refreshed table."""
+    """Publish a model as a temporary view or a fully refreshed table.
+
+    A table is written as a new version and then made current, so readers
+    of the previous version are never disturbed and concurrent writers
+    never see each other's partial output.
+    """
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
-    return write_table(df, warehouse_path(df.sparkSession, name))
+    return write_version(df, warehouse_path(df.sparkSession, name))
+
+
+def read_table_version(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a named table written by ``materialize``."""
+    return read_versioned(spark, warehouse_path(spark, name))
 
 
 def _csv_field(col: F.Column, dtype: T.DataType) -> F.Column:
@@ -98,17 +110,47 @@ def add_column(spark: SparkSession, path: str, column: str, dtype: str = "string
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
 
 
-_POINTER = "current-version"
+_POINTER = "_current_version"
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The version folder a versioned table points to, if any."""
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/{_POINTER}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the Hadoop file system (no Spark job).
+
+    Written beside and renamed over the old one, so a reader sees either
+    the old or the new text.
+    """
+    fs, target = fs_path(spark, path)
+    _, tmp = fs_path(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    fs.rename(tmp, target)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, target = fs_path(spark, path)
+    if not fs.exists(target):
         return None
-    return spark.read.text(f"{path}/{_POINTER}").first()[0].strip()
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The version folder a versioned table points to, if any."""
+    return read_marker(spark, f"{path}/{_POINTER}")
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
@@ -122,11 +164,10 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     The new version is complete before the pointer moves, so readers never see
     a half-written table, and the version being read is never overwritten.
     """
-    import uuid
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/{version}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/{_POINTER}")
+    write_marker(spark, f"{path}/{_POINTER}", version)
     return spark.read.parquet(f"{path}/{version}")
 
 

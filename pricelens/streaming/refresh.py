@@ -17,27 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators.prepare import latest_prices, price_history, stage_prices
 from pricelens.schemas import PRICE_OBSERVATIONS, STAGED
 from pricelens.session import ensure_utc, shared_dir
+from pricelens.sources.sinks import fs_path, read_marker, write_marker
 
-_COMMITTED = "committed"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+_COMMITTED = "_committed_batch"
 
 
 def _last_committed(spark: SparkSession, state_dir: str) -> int | None:
-    fs, p = _fs(spark, f"{state_dir}/{_COMMITTED}")
-    if not fs.exists(p):
-        return None
-    rows = spark.read.text(f"{state_dir}/{_COMMITTED}").collect()
-    return max(int(r[0]) for r in rows) if rows else None
+    text = read_marker(spark, f"{state_dir}/{_COMMITTED}")
+    return int(text) if text else None
 
 
 def _commit(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    (spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{state_dir}/{_COMMITTED}"))
+    write_marker(spark, f"{state_dir}/{_COMMITTED}", str(batch_id))
 
 
 def snapshot_path(state_dir: str, batch_id: int) -> str:
@@ -65,7 +56,7 @@ def _process(state_dir: str):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = fs_path(spark, path)
     return fs.exists(p)
 
 

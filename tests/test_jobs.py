@@ -15,12 +15,12 @@ from pricelens.sources.listings import read_listings
 
 def test_hourly_refresh_is_repeatable(spark, sf001):
     first = {r.table_name: r.rows for r in refresh.hourly_refresh(spark, sf001).collect()}
-    cleaned_once = sinks.materialize(spark.read.parquet(sinks.warehouse_path(spark, "prices_cleaned")), "copy_a")
+    cleaned_once = sinks.read_table_version(spark, "prices_cleaned")
     second = {r.table_name: r.rows for r in refresh.hourly_refresh(spark, sf001).collect()}
-    cleaned_twice = spark.read.parquet(sinks.warehouse_path(spark, "prices_cleaned"))
+    cleaned_twice = sinks.read_table_version(spark, "prices_cleaned")
     assert first == second and len(first) == 8
     assert cleaned_once.exceptAll(cleaned_twice).count() == 0
-    raw = spark.read.parquet(sinks.warehouse_path(spark, "prices_raw"))
+    raw = sinks.read_table_version(spark, "prices_raw")
     assert len(raw.columns) == 11
     assert raw.filter(F.col("category").rlike("[ÉéÈè]")).count() == 0
 
