@@ -67,9 +67,12 @@ def retailer_comparison_by_group(cleaned: DataFrame) -> DataFrame:
                  round_half_up(F.median("price")).alias("median_price")))
 
 
-def analysis_features(cleaned: DataFrame, amazon: str = "globalmart.example",
-                      jumia: str = "souk.example") -> DataFrame:
-    """Cleaned rows with price and discount plus 0/1 retailer indicators."""
+def analysis_features(cleaned: DataFrame,
+                      flag_sources: tuple[str, str] = ("globalmart.example", "souk.example")) -> DataFrame:
+    """Cleaned rows with price and discount plus 0/1 retailer indicators:
+    ``is_amazon`` marks the first of ``flag_sources``, ``is_jumia`` the second
+    (exact match, so a short label does not count)."""
+    amazon, jumia = flag_sources
     return (cleaned.filter(F.col("price").isNotNull() & F.col("discount_pct").isNotNull())
             .select("product_id", "name", "category", "source", "price", "discount_pct", "rating",
                     F.when(F.col("source") == amazon, 1).otherwise(0).cast("long").alias("is_amazon"),

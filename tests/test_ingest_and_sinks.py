@@ -97,16 +97,16 @@ def test_history_rows_last_write_wins(spark):
 
 
 def test_price_suite_on_sample(spark):
-    # The three-row sample the expectation suite ships with.
-    sample = spark.createDataFrame([("P001", 29.99, "2026-01-01", "amazon", "Product A"),
-                                    ("P002", 49.99, "2026-01-01", "jumia", "Product B"),
-                                    ("P003", 99.99, "2026-01-01", "amazon", "Product C")],
+    # A three-row sample that passes every check.
+    sample = spark.createDataFrame([("P001", 29.99, "2026-01-01", "globalmart", "Product A"),
+                                    ("P002", 49.99, "2026-01-01", "souk", "Product B"),
+                                    ("P003", 99.99, "2026-01-01", "globalmart", "Product C")],
                                    "product_id string, price double, timestamp string, platform string, product_name string")
-    rows = quality.run_suite(sample, quality.price_suite_checks(("amazon", "jumia"))).collect()
+    rows = quality.run_suite(sample, quality.price_suite_checks()).collect()
     assert len(rows) == 12 and all(r.success for r in rows)
     dup = sample.union(sample.limit(1)).withColumn("price", F.when(F.col("product_id") == "P002", float("nan"))
                                                    .otherwise(F.col("price")))
-    got = {(r.check, r.column_name): r for r in quality.run_suite(dup, quality.price_suite_checks(("amazon", "jumia"))).collect()}
+    got = {(r.check, r.column_name): r for r in quality.run_suite(dup, quality.price_suite_checks()).collect()}
     u = got[("expect_column_values_to_be_unique", "product_id")]
     assert (u.failed, u.failed_values) == (2, 1)
     assert got[("expect_column_values_to_not_be_null", "price")].failed == 1
@@ -114,12 +114,12 @@ def test_price_suite_on_sample(spark):
 
 
 def test_metadata_suite_on_sample(spark):
-    sample = spark.createDataFrame([("P001", "Product A", "electronics", "amazon", 4.5, 150),
-                                    ("P002", "Product B", "clothing", "jumia", 3.8, 89),
-                                    ("P003", "Product C", "electronics", "amazon", 4.2, 320)],
+    sample = spark.createDataFrame([("P001", "Product A", "electronics", "globalmart", 4.5, 150),
+                                    ("P002", "Product B", "clothing", "souk", 3.8, 89),
+                                    ("P003", "Product C", "electronics", "globalmart", 4.2, 320)],
                                    "product_id string, product_name string, category string, platform string, "
                                    "rating double, reviews_count bigint")
-    rows = quality.run_suite(sample, quality.metadata_suite_checks(("amazon", "jumia"))).collect()
+    rows = quality.run_suite(sample, quality.metadata_suite_checks()).collect()
     assert len(rows) == 14 and all(r.success for r in rows)
 
 
