@@ -104,7 +104,7 @@ SOURCE_CATEGORY_SUMMARY = CLEANED_CTES + """
 SELECT source, category, count(*) AS total_products,
        round(avg(price), 2) AS avg_price, round(min(price), 2) AS min_price,
        round(max(price), 2) AS max_price, round(avg(discount_pct), 2) AS avg_discount,
-       round(avg(rating), 2) AS avg_rating, CAST(max(scraped_at) AS DATE) AS last_scraped_date
+       round(avg(rating), 2) AS avg_rating, CAST(timezone('UTC', max(scraped_at)) AS DATE) AS last_scraped_date
 FROM cleaned GROUP BY source, category"""
 VOLATILITY_BY_GROUP = CLEANED_CTES + """
 SELECT source, category, round(stddev_samp(price), 2) AS price_stddev,
@@ -113,10 +113,10 @@ SELECT source, category, round(stddev_samp(price), 2) AS price_stddev,
        max(price) - min(price) AS price_range
 FROM cleaned GROUP BY source, category"""
 DAILY_TRENDS = CLEANED_CTES + """
-SELECT CAST(scraped_at AS DATE) AS date, source, category, round(avg(price), 2) AS daily_avg_price
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS date, source, category, round(avg(price), 2) AS daily_avg_price
 FROM cleaned GROUP BY 1, 2, 3"""
 DAILY_HISTORY_TRENDS = CLEANED_CTES + """
-SELECT CAST(scraped_at AS DATE) AS date, source, category, round(avg(price), 2) AS daily_avg_price,
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS date, source, category, round(avg(price), 2) AS daily_avg_price,
        count(*) AS observations
 FROM history WHERE scraped_at IS NOT NULL GROUP BY 1, 2, 3"""
 COLLAPSED_OFFERS = CATALOG_CTES + """
@@ -147,7 +147,7 @@ SELECT source, count(*) AS count, avg(price) AS mean, median(price) AS median,
        CASE WHEN avg(price) = 0 THEN NULL ELSE 100 * stddev_samp(price) / avg(price) END AS cv_pct
 FROM catalog GROUP BY source"""
 SOURCE_TRENDS = CATALOG_CTES + """
-SELECT CAST(scraped_at AS DATE) AS date, source, avg(price) AS avg_price, count(*) AS volume
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS date, source, avg(price) AS avg_price, count(*) AS volume
 FROM catalog GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
 COMPARISON_BY_GROUP = CLEANED_CTES + """
 SELECT source, category, count(*) AS volume, round(avg(price), 2) AS avg_price,
