@@ -14,6 +14,7 @@ import base64
 import heapq
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
@@ -23,8 +24,8 @@ from pricelens.llm.text import map_texts, runs
 
 # How a text is cut into pieces, each encoded by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces whose tokens a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Pieces whose tokens a Python worker remembers, about 200 bytes each.
+REMEMBERED = 300_000
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The text of a vocabulary file: lines of base64-coded bytes and their rank, some 50,000."""
@@ -120,7 +121,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids, four bytes each."""
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
+            # Pieces met first are mostly the frequent ones.
+            self.seen = dict(islice(self.seen.items(), REMEMBERED // 2))
         cut = [self.cut(text) for text in texts]
         new = list(set().union(*cut) - self.seen.keys())
         tokens, counts = self.merges.replay([piece.encode() for piece in new])
@@ -150,8 +152,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, text_col: str = "tex
         encoder = _encoder(shared.value)
         return lambda texts: {to: list(encoder.encode([text or "" for text in texts]))}
 
-    return map_texts(documents, [text_col], documents.columns if keep is None else keep, f"`{to}` binary", prepare,
-                     block_bytes=16_000_000)
+    return map_texts(documents, [text_col], documents.columns if keep is None else keep, f"`{to}` binary", prepare)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 from zlib import crc32
 
@@ -33,7 +33,7 @@ from pricelens.llm.text import map_texts, runs
 MASK = 0xA282EAD8
 HEAD, BODY, CHECK = struct.Struct("<QI"), struct.Struct("<qB"), struct.Struct("<I")
 NO_ID = -(1 << 63)  # stands for a NULL document id
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000  # words whose ids a Python worker keeps, about 200 bytes each
 
 
 def masked(data: bytes) -> int:
@@ -84,7 +84,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids with the end id, ``kind.itemsize`` bytes each."""
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
+            # Words met first are mostly the frequent ones.
+            self.seen = dict(islice(self.seen.items(), REMEMBERED // 2))
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*cut) - self.seen.keys()
         # The tokenizer cuts off a closing comma or full stop and ignores case; so the words before them are encoded once.

@@ -34,7 +34,7 @@ def runs(values: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
 
 
 def map_texts(table: DataFrame, sources: list[str], keep: list[str], added: str,
-              prepare: Callable[[], Callable[..., dict[str, list]]], block_bytes: int = 8_000_000) -> DataFrame:
+              prepare: Callable[[], Callable[..., dict[str, list]]], block_bytes: int = 4_000_000) -> DataFrame:
     """``table``'s ``keep`` columns with the ``added`` ones, made by Python from the columns ``sources``.
 
     ``added`` is a schema string. ``prepare`` runs once in every task and
