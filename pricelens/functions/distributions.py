@@ -28,31 +28,25 @@ def norm_ppf(p: float) -> float:
     return _STD.inv_cdf(p)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta function.
+
+    It is evaluated from the far end, from ever farther, until its value stays.
+    """
+    def term(n: int) -> float:
+        m = n // 2
+        if n % 2:
+            return -(a + m) * (a + b + m) * x / ((a + n - 1) * (a + n))
+        return m * (b - m) * x / ((a + n - 1) * (a + n))
+
+    before, depth = 0.0, 32
+    while True:
+        value = 1.0
+        for n in range(depth, 0, -1):
+            value = 1.0 + term(n) / value
+        if abs(value - before) <= 1e-15 * abs(value) or depth > 10_000:
+            return 1.0 / value
+        before, depth = value, 2 * depth
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -63,8 +57,8 @@ def betainc(a: float, b: float, x: float) -> float:
         return 1.0
     lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+        return math.exp(lbt) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(lbt) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_sf(t: float, df: float) -> float:
@@ -161,11 +155,8 @@ def studentized_range_sf(q: float, k: int, df: float) -> float:
         return 1.0
     z = np.linspace(-8.5, 8.5, 1021)
     dz = z[1] - z[0]
-    if df > 5000:
-        cdf = _range_cdf_given_s(np.array([q]), k, z, dz)[0]
-    else:
-        s, w = _scaled_chi_grid(df, 241)
-        cdf = float(np.sum(w * _range_cdf_given_s(q * s, k, z, dz)))
+    s, w = _scaled_chi_grid(df, 241)
+    cdf = float(np.sum(w * _range_cdf_given_s(q * s, k, z, dz)))
     return float(min(1.0, max(0.0, 1.0 - cdf)))
 
 

@@ -90,7 +90,9 @@ def parse_timestamp(text: Column, default: Column | None = None) -> Column:
     iso = F.when(t.rlike(_ISO),
                  F.concat_ws(" ", F.regexp_extract(t, _ISO, 1), F.regexp_extract(t, _ISO, 2))
                  .try_cast("timestamp"))
-    epoch = F.when(t.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(t.try_cast("long")))
+    # Later times than this don't fit into a timestamp.
+    seconds = F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+    epoch = F.when(seconds <= 9_223_372_036_854, F.timestamp_seconds(seconds))
     parsed = F.coalesce(iso, epoch)
     return parsed if default is None else F.coalesce(parsed, default)
 

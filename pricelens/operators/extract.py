@@ -9,6 +9,7 @@ product grid is a combinable aggregate.
 
 from __future__ import annotations
 
+import json
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
@@ -113,6 +114,15 @@ def _grid_item(item, origin, page_url):
                 url=_absolute(link.attrs.get("href") if link else None, origin, page_url))
 
 
+def _offer_text(text: str) -> str | None:
+    """``text`` if it is a JSON object with a non-empty string as its name."""
+    try:
+        offer = json.loads(text)
+    except ValueError:
+        return None
+    return text if isinstance(offer, dict) and isinstance(offer.get("name"), str) and offer["name"] else None
+
+
 _ROW_FIELDS = ("name", "price_text", "old_price_text", "discount", "rating_text", "image_url", "url", "json_text")
 
 
@@ -137,7 +147,7 @@ def _page_items(pages):
                 elif rec.profile == "product_grid":
                     fields = _grid_item(item, rec.origin, rec.url)
                 else:
-                    fields = {"json_text": "".join(item.texts)}
+                    fields = {"json_text": _offer_text("".join(item.texts))}
                 row = {"page_id": rec.page_id, "position": pos}
                 row.update({k: fields.get(k) for k in _ROW_FIELDS})
                 out.append(row)

@@ -16,8 +16,6 @@ from pricelens.functions.text import blank_to_null, first_non_empty, unicode_tri
 from pricelens.operators.common import ordered_position
 from pricelens.rules import CatalogRules
 
-MAX_RETAILERS = 10_000
-
 
 @dataclass(frozen=True)
 class Retailers:
@@ -30,9 +28,7 @@ class Retailers:
 
     @classmethod
     def load(cls, retailers: DataFrame) -> "Retailers":
-        rows = retailers.limit(MAX_RETAILERS + 1).collect()
-        if len(rows) > MAX_RETAILERS:
-            raise ValueError("retailers is larger than a configuration table should be")
+        rows = retailers.collect()
         return cls(by_file={r.feed_file: r.source for r in rows if r.feed_file},
                    dialect={r.source: r.price_dialect for r in rows if r.source},
                    origin={r.source: r.site_origin for r in rows if r.source},

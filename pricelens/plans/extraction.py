@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import extract
 from pricelens.plans.inputs import Inputs
-from pricelens.session import new_location
 from pricelens.sources.listings import write_listings
+from pricelens.sources.sinks import warehouse_path
 
 
 def _setup(spark: SparkSession, data_dir: str):
@@ -46,8 +46,8 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_pages_to_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Extract every page and write one JSON-lines listing output per retailer."""
+    """Extract every page and write one JSON-lines listing output per retailer, in place of the previous one."""
     inputs, pages, r = _setup(spark, data_dir)
     rows = extract.scrape_pages(pages, r, inputs.rules)
-    write_listings(rows, path or new_location(spark, "listing-feed"))
+    write_listings(rows, path or warehouse_path(spark, "listing_output"))
     return rows

@@ -15,12 +15,13 @@ def build_image_lookup(spark: SparkSession, data_dir: str, key_len: int = 500) -
 
 
 def repair_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge looked-up images into a new version of the cleaned table and switch to it."""
+    """Put looked-up images into the stored cleaned table; returns what changes for the observed products."""
     inputs = Inputs(spark, data_dir)
     lookup = images.build_image_lookup(inputs.table("image_refs"), 500)
-    merged = images.merge_images(inputs.cleaned, lookup, 500)
-    written = sinks.write_version(merged, sinks.warehouse_path(spark, "prices_cleaned_versions"))
-    return written.select("product_id", "name", "source", "image_url", "updated")
+    path = inputs.stored_cleaned()
+    repaired = images.merge_images(sinks.read_versioned(spark, path), lookup, 500)
+    sinks.write_version(repaired.drop("updated"), path)
+    return images.merge_images(inputs.cleaned, lookup, 500).select("product_id", "name", "source", "image_url", "updated")
 
 
 def merge_report(repaired: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.catalog import build_catalog
 from pricelens.operators.prepare import latest_prices, price_history, stage_prices
 from pricelens.rules import CatalogRules, load_rules
+from pricelens.sources import sinks
 from pricelens.sources.tables import read_table
 
 
@@ -71,6 +72,13 @@ class Inputs:
     def cleaned(self) -> DataFrame:
         return latest_prices(self.history)
 
+    def stored_cleaned(self) -> str:
+        """Location of the stored cleaned table, which is written first if there is none."""
+        path = sinks.warehouse_path(self.spark, "prices_cleaned")
+        if sinks.current_version(self.spark, path) is None:
+            sinks.write_version(self.cleaned, path)
+        return path
+
     def catalog(self, mode: str = "as_served") -> DataFrame:
         return build_catalog(self.cleaned, self.rules, mode)
 

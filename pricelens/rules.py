@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 # The rules table is a fixed configuration table of a few dozen rows; it is
 # collected once to build literal patterns that Spark compiles a single time.
-MAX_RULE_ROWS = 10_000
 
 LIST_NAMES = ("start_terms", "bounded_terms", "unbounded_terms", "api_substrings",
               "url_sections", "listing_junk", "name_phone", "name_computing",
@@ -41,9 +40,7 @@ class CatalogRules:
 
 def load_rules(rules_df: DataFrame, **overrides) -> CatalogRules:
     """Collect the (bounded, fixed) rules table into ordered term lists."""
-    rows = rules_df.select("list_name", "term", "position").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError("catalog_rules is larger than a configuration table should be")
+    rows = rules_df.select("list_name", "term", "position").collect()
     grouped: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         if r.list_name is None or r.term is None:

@@ -46,16 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
     session without the setting gets a fresh folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = jdir.get() if jdir.isDefined() else None
-    if not value:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        defined = context._jsc.sc().getCheckpointDir()
+        if defined.isDefined():
+            return defined.get().rstrip("/")
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         value = tempfile.mkdtemp(prefix="pricelens-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
+        context.setCheckpointDir(value)
+        return shared_dir(spark)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -74,9 +74,12 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     first_in_partition = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
     text = df.select(F.when(first_in_partition, F.concat(F.lit(header + "\r\n"), line))
                      .otherwise(line).alias("value"))
+    if df.isEmpty():
+        text = df.sparkSession.range(1).select(F.lit(header).alias("value"))
     text.write.mode("overwrite").option("lineSep", "\r\n").option("compression", "none").text(path)
     return (df.sparkSession.read.schema(df.schema)
             .option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0001")  # no field holds it, so only fields without quotes are NULL
             .option("lineSep", "\r\n").option("encoding", "UTF-8").csv(path))
 
 
@@ -119,29 +122,42 @@ def fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = fs_path(spark, path)
+    return fs.exists(target)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (no Spark job).
+    """Put a small text in place of the one before (no Spark job).
 
-    Written beside and renamed over the old one, so a reader sees either
-    the old or the new text.
+    ``path`` is a folder of numbered files, of which the highest counts. A new
+    text is written beside them and renamed to the next number; none is ever
+    removed, so a stop at any moment leaves the old text or the new one.
     """
-    fs, target = fs_path(spark, path)
-    _, tmp = fs_path(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    fs, folder = fs_path(spark, path)
+    fs.mkdirs(folder)
+    _, tmp = fs_path(spark, f"{path}/tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    number = _last_marker(fs, folder) + 1
+    while fs.exists(fs_path(spark, f"{path}/{number:012d}")[1]) or not fs.rename(tmp, fs_path(spark, f"{path}/{number:012d}")[1]):
+        number += 1
+
+
+def _last_marker(fs, folder) -> int:
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(name) for name in names if name.isdigit()), default=0)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, target = fs_path(spark, path)
-    if not fs.exists(target):
+    fs, folder = fs_path(spark, path)
+    number = _last_marker(fs, folder) if fs.exists(folder) else 0
+    if not number:
         return None
-    stream = fs.open(target)
+    stream = fs.open(fs_path(spark, f"{path}/{number:012d}")[1])
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
     finally:
@@ -149,26 +165,27 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """The version folder a versioned table points to, if any."""
+    """The folders that make up a versioned table, one per line, if any."""
     return read_marker(spark, f"{path}/{_POINTER}")
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    version = current_version(spark, path)
-    return spark.read.parquet(f"{path}/{version}")
+    folders = [f"{path}/{name}" for name in (current_version(spark, path) or "").split()]
+    return spark.read.schema(spark.read.parquet(folders[0]).schema).parquet(*folders)
 
 
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``path`` and switch to it.
+def write_version(df: DataFrame, path: str, added: bool = False) -> DataFrame:
+    """Write ``df`` as the table at ``path``, or as further rows of it if ``added``.
 
-    The new version is complete before the pointer moves, so readers never see
-    a half-written table, and the version being read is never overwritten.
+    The new files are complete before the pointer moves, so readers never see
+    a half-written table, and the files being read are never overwritten.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/{version}")
-    write_marker(spark, f"{path}/{_POINTER}", version)
-    return spark.read.parquet(f"{path}/{version}")
+    kept = (current_version(spark, path) or "").split() if added else []
+    write_marker(spark, f"{path}/{_POINTER}", "\n".join([*kept, version]))
+    return read_versioned(spark, path)
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -180,13 +197,13 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def append_rows(df: DataFrame, path: str) -> int:
     """Append rows to a versioned table, aligned to its schema; returns the
-    number of rows appended."""
+    number of rows appended. Files already there stay as they are."""
     from pyspark.sql import Observation
     spark = df.sparkSession
     current = read_versioned(spark, path)
     seen = Observation("appended")
     new = align_to(df, current.schema).observe(seen, F.count(F.lit(1)).alias("n"))
-    write_version(current.unionByName(new), path)
+    write_version(new, path, added=True)
     return int(seen.get["n"])
 
 

@@ -44,12 +44,12 @@ def _process(state_dir: str):
         last = _last_committed(spark, state_dir)
         # Build on the newest committed snapshot older than this batch; a
         # replayed batch N therefore rebuilds from N-1, never from itself.
-        base_id = None if last is None else (last if last < batch_id else batch_id - 1)
-        if base_id is not None and base_id >= 0 and _exists(spark, snapshot_path(state_dir, base_id)):
-            previous = spark.read.schema(STAGED).parquet(snapshot_path(state_dir, base_id))
-            combined = previous.unionByName(valid)
-        else:
-            combined = valid
+        if batch_id > 0 and last is None:
+            raise RuntimeError(f"no snapshot is committed in {state_dir}, but batch {batch_id} needs one")
+        combined = valid
+        if batch_id > 0:
+            base = snapshot_path(state_dir, last if last < batch_id else batch_id - 1)
+            combined = spark.read.schema(STAGED).parquet(base).unionByName(valid)
         latest_prices(combined).write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id))
         _commit(spark, state_dir, batch_id)
     return handle

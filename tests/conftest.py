@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -13,10 +12,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="pricelens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="pricelens-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 

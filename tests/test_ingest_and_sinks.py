@@ -2,7 +2,6 @@
 
 import base64
 import json
-import math
 import os
 import tempfile
 
@@ -170,4 +169,3 @@ def test_image_merge(spark):
     assert merged == {"p1": ("b.jpg", True), "p2": (None, False)}
     again = images.merge_images(images.merge_images(cleaned, lookup).drop("updated"), lookup)
     assert {r.product_id: r.image_url for r in again.collect()} == {"p1": "b.jpg", "p2": None}
-    assert math.isclose(1, 1)
