@@ -92,6 +92,8 @@ def token_records(spark: SparkSession, data: str, tokenizers: str | None = None)
     definition = "\n".join(row[0] for row in spark.read.text(tokenizer_file("word_bpe_49k.json", tokenizers)).collect())
     place = new_location(spark, "token-records")
     records.write_token_records(_read(spark, data, "documents"), definition, place, END_OF_DOCUMENT)
-    return records.read_token_records(spark, place).join(records.file_starts(spark, place), "file").select(
-        "doc_id", (F.col("file_start") + F.col("first_token")).alias("start"), "n_tokens",
-        F.crc32("token_ids").alias("ids_crc32"))
+    # Checksums are taken before the join, which then moves no token ids.
+    read = records.read_token_records(spark, place).select(
+        "file", "doc_id", "first_token", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return read.join(records.file_starts(spark, place), "file").select(
+        "doc_id", (F.col("file_start") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")

@@ -15,6 +15,7 @@ reader can take them in any order.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,7 +34,7 @@ from pricelens.llm.text import map_texts, runs
 MASK = 0xA282EAD8
 HEAD, BODY, CHECK = struct.Struct("<QI"), struct.Struct("<qB"), struct.Struct("<I")
 NO_ID = -(1 << 63)  # stands for a NULL document id
-REMEMBERED = 500_000  # words whose ids a Python worker keeps, about 200 bytes each
+REMEMBERED = 800_000  # words whose ids a Python worker keeps, about 200 bytes each
 
 
 def masked(data: bytes) -> int:
@@ -110,6 +111,7 @@ def _stem(word: str) -> tuple[str, str]:
 @lru_cache(maxsize=1)
 def _encoder(definition: str, end_id: int) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs, so that it knows the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return WordEncoder(definition, end_id)
 
 
