@@ -34,7 +34,7 @@ from pricelens.llm.text import map_texts, runs
 MASK = 0xA282EAD8
 HEAD, BODY, CHECK = struct.Struct("<QI"), struct.Struct("<qB"), struct.Struct("<I")
 NO_ID = -(1 << 63)  # stands for a NULL document id
-REMEMBERED = 800_000  # words whose ids a Python worker keeps, about 200 bytes each
+REMEMBERED = 250_000  # words whose ids a Python worker keeps, about 200 bytes each
 
 
 def masked(data: bytes) -> int:
@@ -132,7 +132,7 @@ def write_token_records(documents: DataFrame, definition: str, path: str, end_id
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first(), "text")
-    records = map_texts(ordered, ["id", "text"], [], "record binary", prepare)
+    records = map_texts(ordered, ["id", "text"], [], "record binary", prepare, block_bytes=2_000_000)
     # The text writer puts out the bytes of a string as they are, with a line feed after each.
     records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file).text(f"{path}/records")
     read_token_records(documents.sparkSession, path, with_ids=False).write.parquet(f"{path}/index")
