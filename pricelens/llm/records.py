@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from typing import BinaryIO
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -104,7 +105,10 @@ class WordEncoder:
 
 
 def _stem(word: str) -> tuple[str, str]:
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+    # Lower-casing can put a combining mark after a letter, which the closing comma then belongs to.
+    if mark and not (stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha())):
+        stem, mark = word, ""
     return (stem.lower() if stem.isascii() else stem), mark
 
 

@@ -17,7 +17,7 @@ from pricelens.llm import bpe, contamination, fingerprints, language_model, reco
 from pricelens.llm.extraction import extract_main_text, main_text
 from pricelens.session import new_location
 
-TEXTS = ["", None, "one", "The cat sat on the mat. The cat sat!", "aaaaaaa  bbb\n\n\tx", "déjà vu — ça va ? 日本語 12345 don't",
+TEXTS = ["", None, "one", "The cat sat on the mat. The cat sat!", "aaaaaaa  bbb\n\n\tx", "déjà vu — ça va ? 日本語 12345 don't İ, É, x.",
          "word " * 3000, "The cat sat on the mat. The cat sat!"]
 SCHEMA = "doc_id long, text string, id string, word string"
 
