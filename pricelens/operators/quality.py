@@ -279,3 +279,20 @@ def freshness(cleaned: DataFrame) -> DataFrame:
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def feed_image_coverage(parsed: DataFrame) -> DataFrame:
+    """Crawl records with an image, per retailer and in all, and the key that each one's first image has.
+
+    White space counts as a value. Without any records, only the total row is left.
+    """
+    keys = ("image_url", "image", "img")
+    first = F.coalesce(*[F.when(F.col(key) != "", F.lit(key)) for key in keys])
+    counts = {"rows": F.count("*"), "with_image": F.count(first),
+              **{f"from_{key}": F.count_if(first == key) for key in keys}}
+    per = parsed.groupBy(F.col("retailer").alias("source")).agg(*[value.alias(name) for name, value in counts.items()])
+    total = per.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    both = per.withColumn("level", F.lit("source")).unionByName(
+        total.withColumn("level", F.lit("total")).withColumn("source", F.lit(None).cast("string")))
+    return both.select("level", "source", "rows", "with_image", (F.col("rows") - F.col("with_image")).alias("without_image"),
+                       F.try_divide(100.0 * F.col("with_image"), F.col("rows")).alias("pct_with"), *[f"from_{key}" for key in keys])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import history as hist
 from pricelens.operators.ingest import Retailers, load_listings, parse_listing_fields
+from pricelens.operators.quality import feed_image_coverage
 from pricelens.plans import extraction, ingest, refresh
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_location
@@ -25,6 +26,25 @@ def test_hourly_refresh_is_repeatable(spark, sf001):
     assert raw.filter(F.col("category").rlike("[ÉéÈè]")).count() == 0
 
 
+def test_archive_is_read_by_date_and_product(spark, sf0001):
+    whole = ingest.price_archive_lookup(spark, sf0001)
+    halves = [ingest.price_archive_lookup(spark, sf0001, start=a, end=b) for a, b in (("2026-02-01", "2026-02-10"), ("2026-02-11", "2026-02-28"))]
+    keys = sorted(r.row_key for r in whole.collect())
+    assert keys and keys == sorted(r.row_key for half in halves for r in half.collect())
+    name = whole.first().metadata_cf.name
+    assert {r.metadata_cf.name for r in ingest.price_archive_lookup(spark, sf0001, f" {name} ").collect()} == {name}
+    assert ingest.price_archive_lookup(spark, sf0001, start="2026-02-02", end="2026-02-01").count() == 0
+
+
+def test_feed_images_count_once_under_their_first_key(spark):
+    rows = [("a", "x", "y", None), ("a", "", None, "z"), ("a", None, " ", None), (None, None, "", None)]
+    feed = spark.createDataFrame(rows, "retailer string, image_url string, image string, img string")
+    got = {(r.level, r.source): tuple(r)[2:] for r in feed_image_coverage(feed).collect()}
+    assert got == {("source", "a"): (3, 3, 0, 100.0, 1, 1, 1), ("source", None): (1, 0, 1, 0.0, 0, 0, 0),
+                   ("total", None): (4, 3, 1, 75.0, 1, 1, 1)}
+    assert [tuple(r) for r in feed_image_coverage(feed.limit(0)).collect()] == [("total", None, 0, 0, 0, None, 0, 0, 0)]
+
+
 def test_approx_quantiles_rank_error(spark, sf001):
     history = Inputs(spark, sf001).history
     approx = hist.approx_price_quantiles(history, 0.001).collect()

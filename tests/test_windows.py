@@ -72,6 +72,34 @@ def test_price_change_alerts_threshold(spark):
     assert [(r.previous_price, r.price) for r in out] == [(100.0, 111.0), (111.0, 99.0)]
 
 
+def test_price_index_follows_matched_products_only(spark):
+    def at(day):
+        return dt.datetime(2026, 1, day)
+
+    # Weeks start on 5, 12 and 26 January. "new" is seen in one week only; repeats weigh within their own product.
+    rows = [row("a", 100.0, at(5)), row("b", 10.0, at(6)), row("a", 110.0, at(12)), row("a", 110.0, at(12)), row("b", 10.0, at(13)),
+            row("new", 9999.0, at(13)), row("a", 55.0, at(26)), row("a", 55.0, None), row("c", 1.0, at(5), source=None), row("d", 2.0, at(12), source=None)]
+    got = {(r.source, r.week.day): r for r in hist.price_index(spark.createDataFrame(rows, STAGED)).collect()}
+    assert {key: r.matched_products for key, r in got.items()} == {
+        ("souk.example", 5): 0, ("souk.example", 12): 2, ("souk.example", 26): 1, (None, 5): 0, (None, 12): 0}
+    index = {key: round(r.index_value, 6) for key, r in got.items()}
+    assert index[("souk.example", 5)] == index[(None, 5)] == index[(None, 12)] == 100
+    assert index[("souk.example", 12)] == round(100 * 1.1 ** 0.5, 6)
+    assert index[("souk.example", 26)] == round(100 * 1.1 ** 0.5 * 0.5, 6)
+
+
+def test_true_discounts_compare_with_the_lowest_earlier_price(spark):
+    def offer(pid, price, old, day, month=3):
+        return (pid, pid, price, old, None, None, "MAD", "", "souk.example", dt.datetime(2026, month, day), None, "u")
+
+    rows = [offer("a", 90.0, 150.0, 20), offer("a", 100.0, None, 10), offer("a", 120.0, None, 11), offer("a", 5.0, None, 1, month=1),
+            offer("alone", 10.0, 20.0, 20), offer("full", 10.0, 10.0, 20)]
+    history = spark.createDataFrame(rows, STAGED)
+    got = {r.product_id: (r.earlier_rows, r.lowest_before, round(r.claimed_pct, 6), r.true_pct)
+           for r in hist.true_discounts(latest_prices(history), history).collect()}
+    assert got == {"a": (2, 100.0, 40.0, 10.0), "alone": (0, None, 50.0, None)}
+
+
 def test_retailer_comparison_examples(spark):
     rows = [row(f"p{i}", p, ts(8)) for i, p in enumerate([10.0, 10.0, 10.0, 40.0])]
     df = spark.createDataFrame(rows, STAGED)
