@@ -20,12 +20,14 @@ NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 #   comma_thousands_dhs    '1,299.00 Dhs'  remove Dhs, MAD, no-break spaces, spaces, commas
 #   mad_comma_decimal      'MAD 899,50'    remove MAD and no-break spaces; comma is decimal
 #   spaces_comma_decimal   '26 995,50 DH'  remove DH and spaces; comma is decimal
+#   comma_decimal          '899,50'        remove spaces; comma is decimal (offers embedded in pages)
 #   nbsp_comma_decimal_dh  '1 299,50 DH'   remove DH, no-break spaces, spaces; comma is decimal
 #   spaces_dh              '26 995 DH'     remove spaces and DH (classified-ad import)
 DIALECTS = {
     "comma_thousands_dhs": (("Dhs", "MAD", NBSP, " ", ","), False),
     "mad_comma_decimal": (("MAD", NBSP), True),
     "spaces_comma_decimal": (("DH", " "), True),
+    "comma_decimal": ((" ",), True),
     "nbsp_comma_decimal_dh": (("DH", NBSP, " "), True),
     "spaces_dh": ((" ", "DH"), False),
 }

@@ -248,7 +248,7 @@ def extract_jsonld_offers(pages: DataFrame, retailers: Retailers) -> DataFrame:
     ok = parsed.filter(F.coalesce(F.col("j.name"), F.lit("")) != "")
     return ok.select(
         "page_id", "position", F.col("j.name").alias("name"),
-        parse_price(F.col("j.offers.price"), "spaces_comma_decimal").alias("price"),
+        parse_price(F.col("j.offers.price"), "comma_decimal").alias("price"),
         F.col("j.offers.url").alias("url"), F.try_element_at(F.col("j.image"), F.lit(1)).alias("image_url"),
         F.lit(None).cast("double").alias("old_price"), F.lit(None).cast("string").alias("discount"),
         F.lit(None).cast("string").alias("rating"), *_common(ok))

@@ -29,6 +29,8 @@ def one(spark, expr, value, dtype="string"):
     (f"MAD{NBSP}1,299.00", "mad_comma_decimal", None),
     ("899,50", "spaces_comma_decimal", 899.5),
     ("26 995,50 DH", "spaces_comma_decimal", 26995.5),
+    ("26 995,50 DH", "comma_decimal", None),
+    ("26 995,50", "comma_decimal", 26995.5),
     ("Prix à discuter", "spaces_comma_decimal", None),
     ("12d", "spaces_comma_decimal", None),
     ("NaN", "spaces_comma_decimal", None),
