@@ -109,10 +109,11 @@ def _find_segments(words: DataFrame, size: int) -> DataFrame:
             whole = np.zeros(len(ids), np.uint64)
             np.add.at(whole, owner, _mix(value))
             yield _rows(ids, signature=whole.view(np.int64), spare=np.zeros(len(ids), int), n=sizes)
-            # Equal sets of a batch look up their segments once.
-            _, first = np.unique(whole, return_index=True)
+            # Equal sets of a batch look up their segments once, under the smallest id: later steps keep that one.
+            by_id = np.argsort(ids, kind="stable")
+            _, first = np.unique(whole[by_id], return_index=True)
             chosen = np.zeros(len(ids), bool)
-            chosen[first] = True
+            chosen[by_id[first]] = True
             value, owner = value[chosen[owner]], owner[chosen[owner]]
             for lower in (False, True):
                 signature, text, spare = _segments(value, owner, np.where(chosen, sizes, 0), lower)

@@ -44,6 +44,14 @@ def test_similar_documents_equal_a_plain_comparison(spark):
     assert similar_sets.similar_documents(documents.limit(0)).count() == 0
 
 
+def test_copies_keep_their_links_whatever_the_order_of_rows(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(9, " ".join(words)), (5, " ".join(words)), (7, " ".join(words)), (3, " ".join(words[:58])), (8, "another text of a few words")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in similar_sets.similar_documents(documents).collect()} == {3: 3, 5: 3, 7: 3, 8: 8, 9: 3}
+    assert {r.doc_id for r in similar_sets.keep_one_of_each(documents).collect()} == {3, 8}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 80)], "a long, b long"))
     assert {(r.node, r.component) for r in components(chain).collect()} == {(i, 1) for i in range(1, 61)} | {(90, 80), (80, 80)}
