@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.secrets import candidates
 from pricelens.llm.url_filter import url_host
 
 UNWANTED = r"(^|[.-])(ads?|adserver|track(er|ing)?|casino|slots|poker|bets?|betting|spam|pills|pharma|loans|adult|xxx|porn|escort|replica)([.-]|$)"
@@ -35,7 +36,10 @@ def _one_of(number: Column, *choices: Column | str) -> Column:
 
 def secret_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
                     rows: int = 4_000) -> DataFrame:
-    """Labelled findings (candidate, before, path, secret) in the words of up to ``rows`` documents: one secret and one other value each."""
+    """Labelled findings (candidate, before, path, secret) in the words of up to ``rows`` documents.
+
+    Each document gives a long and a short secret and as many other values, as far as a search of the text finds them.
+    """
     words = F.regexp_replace(F.substring(F.coalesce(text_col, F.lit("")), 1, 40), "[0-9]", "")
     some = documents.select(F.col(path_col).cast("string").alias("path"), words.alias("words"), F.xxhash64(id_col, text_col).alias("n")).orderBy(
         "n").limit(rows)
@@ -45,13 +49,22 @@ def secret_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str
     secret = _one_of(kind, hexadecimal, F.md5(seed), mixed, F.concat(F.lit("AKIA"), F.upper(F.substring(hexadecimal, 1, 16))),
                      F.concat(F.lit("ghp_"), F.substring(F.translate(mixed, "+/", "ab"), 1, 36)), F.upper(hexadecimal), hexadecimal)
     secret_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), ' token = "', ' api_key: "', ' secret="', " password=", " Authorization: Bearer ",
-                          ' TOKEN = "', ' access_key = "', " auth_token: ")
+                          ' TOKEN = "', ' access_key = "', " auth_token: ", " API_KEY=", "?access_token=")
     number = F.conv(F.substring(hexadecimal, 1, 12), 16, 10)
     other = _one_of(kind, hexadecimal, F.md5(seed), F.concat(F.lit("IMG_"), number, F.lit(".jpeg")), F.concat(F.lit("www.example"), number, F.lit(".com/index.html")),
                     F.concat(F.lit("report-"), number, F.lit("-version-2")), F.concat(F.lit("your_token_here_"), F.substring(number, 1, 3)),
                     F.regexp_replace(F.md5(seed), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))
-    other_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " ", " commit ", " sha1 ", " md5: ", " see ", ' id="', " (", " checksum ")
-    return some.select("path", F.explode(F.array(
-        F.struct(secret.alias("candidate"), F.concat("words", secret_lead).alias("before"), F.lit(1).alias("secret")),
-        F.struct(other.alias("candidate"), F.concat("words", other_lead).alias("before"), F.lit(0).alias("secret")))).alias("e")).select(
-        "e.candidate", "e.before", "path", "e.secret")
+    other_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " ", " commit ", " sha1 ", " md5: ", " see ", ' id="', " (", " checksum ", " file=", "?page=")
+    # Short passwords, and the plain words that follow the same names in prose.
+    letters = F.translate(mixed, "+/0123456789", "abQxRyTzKwPv")
+    word = F.regexp_extract("words", r"\pL{4,}", 0)
+    word = _one_of(F.shiftrightunsigned(F.col("n"), 32), F.when(word == "", "none").otherwise(word), "optional", "mandatory", "Administration", "username", "field")
+    short = _one_of(kind, F.substring(mixed, 1, 8), F.substring(mixed, 1, 12), F.substring(letters, 1, 10), F.concat(F.substring(mixed, 1, 5), F.lit("!"), F.substring(
+        mixed, 6, 4)), F.concat(F.lower(word), F.substring(number, 1, 3)), F.substring(hexadecimal, 1, 10))
+    short_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " password=", ' password = "', " pwd: ", " API_KEY=", "?access_token=", " secret: '")
+    word_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " password: ", " token: ", " the secret: ", " password=", " credentials: ")
+    made = some.select("path", F.explode(F.array(*[
+        F.struct(value.alias("candidate"), F.concat("words", lead).alias("before"), F.lit(label).alias("secret"))
+        for value, lead, label in ((secret, secret_lead, 1), (other, other_lead, 0), (short, short_lead, 1), (word, word_lead, 0))])).alias("e"))
+    return made.select("e.candidate", "e.before", "path", "e.secret").filter(
+        F.array_contains(candidates(F.concat("before", "candidate", F.lit(" "))), F.col("candidate")))

@@ -10,8 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of 16 or more key characters that hold both a digit and a letter.
-CANDIDATE = r"(?<![\w+/=.@-])(?=[A-Za-z+/=_.-]*[0-9])(?=[0-9+/=_.-]*[A-Za-z])[\w+/=.-]{16,}+(?!@)"
+# Runs of 16 or more key characters that hold both a digit and a letter. An equals sign assigns before them and pads after them.
+CANDIDATE = (r"(?<![\w+/.@-])(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])"
+             r"(?>[\w+/.-]{15,}[\w+/-])(?>(?:={1,2}(?![\w+/=.-]))?)(?!@)")
+# Values of any form, from 4 characters, that are assigned to a name with a secret word in it.
+ASSIGNED = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credential)\w{0,20}+[\"'`]?\s{0,3}[:=]\s{0,3}[\"'`]?"
+            r"([^\s\"'`<>,;&(){}\[\]]{3,}[^\s\"'`<>,;&(){}\[\].:])")
 BEFORE = 40  # characters before a candidate that are looked at
 NEAR_WORDS = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 CODE_PATH = r"(?i)(git|code|config|env|paste|gist|repo)"
@@ -58,8 +62,15 @@ def train_secret_filter(findings: DataFrame, max_rows: int = 20_000,
         _with_features(rows, dictionary))
 
 
-def _candidates(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), F.lit(0)))
+def candidates(text: Column) -> Column:
+    """The distinct values in a text that could be secrets by their form or by the name they are assigned to."""
+    text = F.coalesce(text, F.lit(""))
+    return F.array_union(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)))
+
+
+def _literal(value: Column) -> Column:
+    """A pattern that matches just ``value``."""
+    return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
 def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
@@ -71,7 +82,7 @@ def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, i
     """
     found = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"),
-        F.col(path_col).cast("string").alias("path"), F.explode(_candidates(F.col(text_col))).alias("candidate"))
+        F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col))).alias("candidate"))
     placed = found.withColumn("at", F.instr("text", F.col("candidate")))
     near = placed.select("id", "text_hash", "path", "candidate", "at", F.substring(
         "text", F.greatest(F.col("at") - BEFORE, F.lit(1)), F.least(F.col("at") - 1, F.lit(BEFORE))).alias("before")).dropDuplicates(
@@ -84,13 +95,15 @@ def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, i
 def redact_secrets(documents: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
                    path_col: str = "source", **options) -> DataFrame:
     """``documents`` with every occurrence of their secrets replaced by ``[secret]``; the rest stays as it is."""
-    some = F.size(_candidates(documents[f"`{text_col}`"])) > 0
+    some = F.size(candidates(documents[f"`{text_col}`"])) > 0
     suspect = documents.filter(some)
     secrets = find_secrets(suspect, model, id_col, text_col, path_col, **options).groupBy(
         F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash")).agg(
         F.sort_array(F.collect_set("secret"), asc=False).alias("__secrets"))
     joined = suspect.join(secrets, suspect[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(suspect[text_col]) == F.col("__hash")), "left")
-    clean = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), suspect[text_col],
-                        lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    # A short secret can also be a part of other words, which stay.
+    clean = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), suspect[text_col], lambda text, secret: F.when(
+        F.length(secret) >= 16, F.replace(text, secret, F.lit(REDACTED))).otherwise(
+        F.regexp_replace(text, F.concat(F.lit(r"(?<!\w)"), _literal(secret), F.lit(r"(?!\w)")), F.lit(REDACTED))))
     return documents.filter(~some).unionByName(joined.select(
         *[clean.alias(c) if c == text_col else suspect[f"`{c}`"] for c in documents.columns]))

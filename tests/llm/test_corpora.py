@@ -92,6 +92,24 @@ def test_secrets_are_told_from_other_values_and_redacted(spark):
     assert {i: t for i, t in clean if i} == {i: t for i, t in enumerate(texts) if i}
 
 
+@pytest.fixture(scope="module")
+def secret_filter(spark):
+    some = spark.range(400).select("id", F.concat(F.lit("some words of text number "), "id").alias("text"), F.lit("src").alias("source"))
+    return secrets.train_secret_filter(secret_examples(some, id_col="id"))
+
+
+def test_unquoted_and_short_secrets_are_found(spark, secret_filter):
+    digest = "9b1c" * 5 + "7d2e9f8a6b5c4d3e2f1a"  # made up, like all keys and passwords here
+    texts = [f"Run it with password={digest} today.", f"export API_KEY={digest}", f"https://a.example/list?access_token={digest}&page=2",
+             "Then log in with password=xK4pQz9w and go on.", 'Set password = "RkWqTzPbXv" there. RkWqTzPbXvs stay.', "Your password: required for the visit."]
+    documents = spark.createDataFrame([(i, text, "src") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.secret, r.start) for r in secrets.find_secrets(documents, secret_filter).collect()}
+    assert found == {(i, value, texts[i].index(value)) for i, value in enumerate([digest] * 3 + ["xK4pQz9w", "RkWqTzPbXv"])}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(documents, secret_filter).collect()}
+    assert clean[2] == "https://a.example/list?access_token=[secret]&page=2" and clean[5] == texts[5]
+    assert clean[4] == 'Set password = "[secret]" there. RkWqTzPbXvs stay.'
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
