@@ -8,8 +8,9 @@ fingerprint without reading the text again.
 
 Lane 0 counts passages. Six dense lanes take a 32-bit value from every passage
 and decide equality. In the sparse lanes a passage fills one lane of one level;
-each level takes half as many passages as the one before. The share of sparse
-lanes that differ tells how many passages do.
+each level takes half as many passages as the one before, so that the last ones
+are sparse for the longest text that a row can hold. The share of sparse lanes
+that differ tells how many passages do.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DENSE, LEVELS, WIDTH = 6, 8, 16  # a width of 2 ** 4
+DENSE, LEVELS, WIDTH = 6, 28, 16  # a width of 2 ** 4
 LOW_32 = (1 << 32) - 1
 SPARSE_FROM = 1 + DENSE
 
@@ -33,7 +34,7 @@ def _placed(passage: Column) -> Column:
     level = F.lit(LEVELS - 1)
     for i in reversed(range(LEVELS - 1)):
         level = F.when(bits.bitwiseAND(F.lit(1 << i)) != 0, i).otherwise(level)
-    lane = F.shiftrightunsigned(bits, 16) % WIDTH
+    lane = F.shiftrightunsigned(bits, 28) % WIDTH
     return (level * WIDTH + lane) * 65536 + F.shiftrightunsigned(bits, 32) % 65536
 
 
@@ -43,9 +44,12 @@ def _sparse_lanes(placed: Column) -> Column:
             part, F.lit(0).cast("long"),
             lambda total, p: total + F.when(F.shiftright(p, 16) % WIDTH == lane, p % 65536).otherwise(0)) % 65536)
 
-    by_level = F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda level: F.filter(
-        placed, lambda p: F.shiftright(p, 20) == level))
-    return F.flatten(F.transform(by_level, lanes))
+    def levels(part: Column, first: int, last: int) -> Column:
+        return F.transform(F.sequence(F.lit(first), F.lit(last)), lambda level: lanes(F.filter(part, lambda p: F.shiftright(p, 20) == level)))
+
+    # One passage in 256 is above the first eight levels: only those are searched for the others.
+    high = F.filter(placed, lambda p: F.shiftright(p, 20) >= 8)
+    return F.flatten(F.concat(levels(placed, 0, 7), F.flatten(F.transform(F.array(high), lambda part: levels(part, 8, LEVELS - 1)))))
 
 
 def _dense_lane(parts: Column, number: int) -> Column:

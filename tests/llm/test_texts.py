@@ -105,6 +105,15 @@ def test_fingerprints_add_up_and_tell_how_alike_texts_are(spark):
     assert 0.5 < row["near"] < 1 and row["far"] < 0.3
 
 
+def test_likeness_of_very_long_texts(spark):
+    lines = F.transform(F.sequence(F.lit(1), F.lit(50_000)), lambda i: F.concat(F.lit("Line "), i.cast("string")))
+    table = spark.range(4).select(F.transform(lines, lambda line: F.concat(line, F.lit(" of "), F.col("id").cast("string"))).alias("lines")).select(
+        F.array_join("lines", "\n").alias("whole"), F.array_join(F.slice("lines", 1, 37_500), "\n").alias("most"))
+    table = fingerprints.with_fingerprint(fingerprints.with_fingerprint(table, "whole", "a"), "most", "b")
+    near = [row[0] for row in table.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert all(0.5 < value < 0.95 for value in near)
+
+
 def test_language_model_counts_exactly_and_prefers_known_text(spark):
     known = "the quick brown fox jumps over the lazy dog near the old river bank"
     texts = [known] * 30 + [" ".join(f"other{i * j % 97}" for j in range(30)) for i in range(1, 30)]
