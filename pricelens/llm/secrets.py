@@ -73,23 +73,29 @@ def _literal(value: Column) -> Column:
     return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
+def _places(value: Column) -> Column:
+    """A pattern for the places of a value; a short one can also be a part of other words, which don't count."""
+    return F.when(F.length(value) >= 16, _literal(value)).otherwise(F.concat(F.lit(r"(?<!\w)"), _literal(value), F.lit(r"(?!\w)")))
+
+
 def find_secrets(documents: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
                  path_col: str = "source", least: float = 0.5, dictionary: Sequence[str] = DICTIONARY) -> DataFrame:
     """Each distinct secret of each text: the id, ``text_hash``, ``secret``, ``start`` (its first place, from 0) and ``chance``.
 
+    A value is judged at each of its places by the words before it there, and counts by the place that speaks most for a secret.
     NULL and empty texts hold none; a text that comes twice under one id is
     listed once; NULL ids are kept.
     """
     found = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"),
         F.col(path_col).cast("string").alias("path"), F.explode(candidates(F.col(text_col))).alias("candidate"))
-    placed = found.withColumn("at", F.instr("text", F.col("candidate")))
-    near = placed.select("id", "text_hash", "path", "candidate", "at", F.substring(
-        "text", F.greatest(F.col("at") - BEFORE, F.lit(1)), F.least(F.col("at") - 1, F.lit(BEFORE))).alias("before")).dropDuplicates(
-        ["id", "text_hash", "candidate"])
+    cut = found.select("id", "text_hash", "path", "candidate", F.split("text", _places(F.col("candidate"))).alias("parts"))
+    near = cut.select("id", "text_hash", "path", "candidate", F.length(F.col("parts")[0]).alias("start"), F.explode(F.array_distinct(F.transform(
+        F.slice("parts", F.lit(1), F.size("parts") - 1), lambda part: F.right(part, F.lit(BEFORE))))).alias("before"))
     judged = model.setFeaturesCol("__features").setProbabilityCol("__chance").transform(_with_features(near, dictionary))
-    return judged.select(F.col("id").alias(id_col), "text_hash", F.col("candidate").alias("secret"),
-                         (F.col("at") - 1).alias("start"), vector_to_array("__chance")[1].alias("chance")).filter(F.col("chance") >= least)
+    return judged.groupBy("id", "text_hash", "candidate").agg(
+        F.min("start").alias("start"), F.max(vector_to_array("__chance")[1]).alias("chance")).filter(F.col("chance") >= least).select(
+        F.col("id").alias(id_col), "text_hash", F.col("candidate").alias("secret"), "start", "chance")
 
 
 def redact_secrets(documents: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
@@ -101,9 +107,7 @@ def redact_secrets(documents: DataFrame, model: RandomForestClassificationModel,
         F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash")).agg(
         F.sort_array(F.collect_set("secret"), asc=False).alias("__secrets"))
     joined = suspect.join(secrets, suspect[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(suspect[text_col]) == F.col("__hash")), "left")
-    # A short secret can also be a part of other words, which stay.
-    clean = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), suspect[text_col], lambda text, secret: F.when(
-        F.length(secret) >= 16, F.replace(text, secret, F.lit(REDACTED))).otherwise(
-        F.regexp_replace(text, F.concat(F.lit(r"(?<!\w)"), _literal(secret), F.lit(r"(?!\w)")), F.lit(REDACTED))))
+    clean = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), suspect[text_col],
+                        lambda text, secret: F.regexp_replace(text, _places(secret), F.lit(REDACTED)))
     return documents.filter(~some).unionByName(joined.select(
         *[clean.alias(c) if c == text_col else suspect[f"`{c}`"] for c in documents.columns]))

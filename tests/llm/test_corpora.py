@@ -110,6 +110,15 @@ def test_unquoted_and_short_secrets_are_found(spark, secret_filter):
     assert clean[4] == 'Set password = "[secret]" there. RkWqTzPbXvs stay.'
 
 
+def test_a_secret_is_found_at_any_of_its_places(spark, secret_filter):
+    digest = "5e8d" * 5 + "1a2f3c4b5d6e7f8a9b0c"  # made up
+    text = f'The change is commit {digest} of the main branch, made in spring. Later on it says token = "{digest}" in a file.'
+    documents = spark.createDataFrame([(1, text, "src"), (2, text[:90], "src")], "doc_id long, text string, source string")
+    assert [(r.doc_id, r.secret, r.start) for r in secrets.find_secrets(documents, secret_filter).collect()] == [(1, digest, 21)]
+    assert {r.doc_id: r.text for r in secrets.redact_secrets(documents, secret_filter).collect()} == {
+        1: text.replace(digest, "[secret]"), 2: text[:90]}
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
