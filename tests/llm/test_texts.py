@@ -43,6 +43,19 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_main_text_of_other_layouts():
+    long = "The museum opens its new wing today, after four years of work. Visitors can see the collection, free of charge."
+    menu = "<div class='links'><a href='/'>Home</a> <a href='/a'>About the museum</a></div>"
+    reply = "<div id='comments'><article class='comment'><p>" + "I liked it, a lot. " * 40 + "</p></article></div>"
+    for wrapper in ("<div class='layout has-sidebar'>", "<form id='page'>"):
+        assert main_text(f"<body>{menu}{wrapper}<article><h1>New wing</h1><p>{long}</article>{reply}") == f"New wing\n\n{long}"
+        assert main_text(f"<body>{menu}{wrapper}<div><h1>New wing</h1><div class='body'><p>{long}</div></div>{reply}") == f"New wing\n\n{long}"
+    sections = f"<div class='a'><p>{long}<p>{long}</div><div class='b'><p>Open daily.</div><div class='c'><p>{long}</div>"
+    assert main_text(f"<body>{menu}<div class='page'><h1>New wing</h1><div class='body'>{sections}</div></div><footer>&copy; us</footer>") == "\n\n".join(
+        ["New wing", long, long, "Open daily.", long])
+    assert main_text("just some text, without any element.") == "just some text, without any element."
+
+
 def test_byte_tokens_equal_the_reference_encoder_and_decode_back(spark, documents):
     vocabulary = bpe.read_vocabulary(spark, f"file://{_file('byte_bpe_multi_50k.tiktoken')}")
     plain = tiktoken.Encoding("plain", pat_str=bpe.PIECES, mergeable_ranks=bpe.parse_ranks(vocabulary), special_tokens={})
