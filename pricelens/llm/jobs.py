@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import bpe, contamination, language_model, quality, records, secrets, similar_sets, url_filter
+from pricelens.llm import (
+    alignment, bpe, contamination, language_model, quality, records, secrets, sharding, similar_sets, url_filter, whitening,
+)
 from pricelens.llm.examples import secret_examples, url_examples
 from pricelens.llm.extraction import extract_main_text
 from pricelens.session import new_location
@@ -27,6 +29,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"file://{os.path.abspath(os.path.join(folder or os.environ['TOKENIZER_DIR'], name))}"
 
 
+def _tokenizer_bytes(name: str, folder: str | None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def main_texts(spark: SparkSession, data: str) -> DataFrame:
     """The main text of every stored page."""
     return extract_main_text(_read(spark, data, "pages"))
@@ -97,3 +104,32 @@ def token_records(spark: SparkSession, data: str, tokenizers: str | None = None)
         "file", "doc_id", "first_token", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
     return read.join(records.file_starts(spark, place), "file").select(
         "doc_id", (F.col("file_start") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def whitened_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """Every stored embedding on its components of most variance, one row each."""
+    embeddings = _read(spark, data, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(embeddings)
+    white = whitening.whiten(embeddings, model, keep=["vec_id"]).select(
+        "vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(share) for share in (model.explained if model else [])]).cast("array<double>")
+    return white.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.points if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_shards(spark: SparkSession, data: str, shards: int = 16) -> DataFrame:
+    """A shard for every document, so that all shards have about the same number of bytes."""
+    documents = _read(spark, data, "documents").select("doc_id", "text")
+    checked = documents.withColumn("text_crc32", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+    return sharding.assign_shards(checked, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the token pairs are that this links."""
+    ranks = _tokenizer_bytes("byte_bpe_50k.tiktoken", tokenizers).decode()
+    aligned = alignment.align_tokens(_read(spark, data, "documents"), ranks, _tokenizer_bytes("piece_bpe_32k.model", tokenizers),
+                                     keep=["doc_id"], digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

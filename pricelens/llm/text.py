@@ -27,6 +27,14 @@ def split_words(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.coalesce(lower_ascii(text), F.lit("")), separators), "")
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` is called so."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def runs(values: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
     """The bytes of consecutive runs of ``values``, ``counts`` values each."""
     packed, ends = values.tobytes(), np.cumsum(counts) * values.itemsize
