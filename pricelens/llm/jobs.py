@@ -29,7 +29,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"file://{os.path.abspath(os.path.join(folder or os.environ['TOKENIZER_DIR'], name))}"
 
 
-def _tokenizer_bytes(name: str, folder: str | None) -> bytes:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -129,7 +130,7 @@ def document_shards(spark: SparkSession, data: str, shards: int = 16) -> DataFra
 
 def aligned_tokens(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """How two tokenizers cut every document, and how usual the token pairs are that this links."""
-    ranks = _tokenizer_bytes("byte_bpe_50k.tiktoken", tokenizers).decode()
-    aligned = alignment.align_tokens(_read(spark, data, "documents"), ranks, _tokenizer_bytes("piece_bpe_32k.model", tokenizers),
+    ranks = tokenizer_bytes("byte_bpe_50k.tiktoken", tokenizers).decode()
+    aligned = alignment.align_tokens(_read(spark, data, "documents"), ranks, tokenizer_bytes("piece_bpe_32k.model", tokenizers),
                                      keep=["doc_id"], digest=True)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

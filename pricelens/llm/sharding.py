@@ -3,13 +3,15 @@
 Records are ordered by a hash of their text. A sample in which a record counts
 by its size gives the boundaries that cut this order into many ranges of about
 equal bytes. A text with so many copies that they fill several ranges gets a
-range of its own, and ranges that turn out too full are cut again. The ranges
-then go to the shards, largest first, each to the one with the fewest bytes.
+range of its own, and ranges that turn out too full are cut again, so that no
+task gets much more than others. The ranges then go to the shards, largest
+first, each to the one with the fewest bytes.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,7 @@ from pricelens.llm.components import stored
 from pricelens.llm.text import unused_name
 
 RANGES_PER_SHARD = 64
+WHOLE_PER_SHARD = 4
 SAMPLES_PER_RANGE = 32
 
 
@@ -54,13 +57,13 @@ def _sampled_cuts(records: DataFrame, total: int, ranges: int) -> list[int]:
 
 
 def _deal(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """A shard for every piece: largest first, to the shard with the fewest bytes."""
+    """A shard for every unit: largest first, to the shard with the fewest bytes."""
     filled = [(0, shard) for shard in range(shards)]
     chosen = {}
-    for piece in sorted(sizes, key=lambda p: (-sizes[p], p)):
+    for unit in sorted(sizes, key=lambda u: (-sizes[u], u)):
         held, shard = filled[0]
-        chosen[piece] = shard
-        heapq.heapreplace(filled, (held + sizes[piece], shard))
+        chosen[unit] = shard
+        heapq.heapreplace(filled, (held + sizes[unit], shard))
     return chosen
 
 
@@ -68,7 +71,7 @@ def assign_shards(table: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     """``table`` with ``size`` (bytes), ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, without gaps).
 
     Shards differ by about a range in bytes, or by the largest record. Equal
-    texts share a shard unless they are more than such a range together. NULL
+    texts share a shard unless they are more than a quarter of one. NULL
     texts count as equal and empty. Repeated rows each get a slot. Columns named
     like the new ones are replaced. The driver holds a few numbers for each
     range: ``RANGES_PER_SHARD`` a shard, or four for each shuffle partition.
@@ -89,6 +92,9 @@ def assign_shards(table: DataFrame, shards: int = 16, id_col: str = "doc_id", te
         if row["size"] * ranges > 2 * total:
             parts[row["range"]], one_text[row["range"]] = -(-row["size"] * ranges // total), int(row["one_text"])
     first = [0, *accumulate(parts)][:-1]
+    # The pieces of a range stay together, as long as the other ranges can even out the shards.
+    apart = {row["range"] for row in found if row["size"] * shards * WHOLE_PER_SHARD > total}
+    unit_of = [piece if at in apart else first[at] for at, n in enumerate(parts) for piece in range(first[at], first[at] + n)]
 
     def piece_of(key: Column, number: Column) -> Column:
         at = _range_of(key, cuts).cast("int")
@@ -97,11 +103,15 @@ def assign_shards(table: DataFrame, shards: int = 16, id_col: str = "doc_id", te
 
     pieces = {row["piece"]: row for row in records.groupBy(piece_of(F.col("key"), F.col("id")).alias("piece")).agg(
         F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
-    chosen = _deal({piece: row["size"] for piece, row in pieces.items()}, shards)
+    units: Counter[int] = Counter()
+    for piece, row in pieces.items():
+        units[unit_of[piece]] += row["size"]
+    chosen = _deal(units, shards)
     shard_of, start_of, held = [0] * sum(parts), [0] * sum(parts), [0] * shards
     for piece in sorted(pieces):
-        shard_of[piece], start_of[piece] = chosen[piece], held[chosen[piece]]
-        held[chosen[piece]] += pieces[piece]["rows"]
+        shard_of[piece] = shard = chosen[unit_of[piece]]
+        start_of[piece] = held[shard]
+        held[shard] += pieces[piece]["rows"]
 
     key_name, piece_name = unused_name(table, "key"), unused_name(table, "piece")
     place = Window.partitionBy(piece_name).orderBy(key_name, F.col(f"`{id_col}`"))
