@@ -51,8 +51,3 @@ def is_junk_listing(title: Column, url: Column, rules: CatalogRules) -> Column:
     t = F.lower(F.coalesce(title, F.lit("")))
     return contains_any(u, rules.terms("url_sections")) | contains_any(t, rules.terms("listing_junk"))
 
-
-def fold_accents(col: Column) -> Column:
-    """Replace accented Latin letters with their base letters."""
-    return F.translate(col, "ÀÂÄÁÃÇÉÈÊËÎÏÍÌÔÖÓÒÕÛÜÚÙàâäáãçéèêëîïíìôöóòõûüúùÿ",
-                       "AAAAACEEEEIIIIOOOOOUUUUaaaaaceeeeiiiiooooouuuuy")

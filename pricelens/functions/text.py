@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                + "".join(chr(c) for c in range(0x2000, 0x200B))
                + "\u2028\u2029\u202f\u205f\u3000\ufeff")
 
+# Letters that are an ASCII letter with accents, and the ASCII letters.
+_ACCENTED = {chr(c): base for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00), 0x212A, 0x212B)
+             if (base := unicodedata.normalize("NFD", chr(c))[0]).isascii()}
+_COMBINING = "".join(map(chr, range(0x300, 0x370)))
+
 # A word boundary lies between an ASCII letter, digit or underscore and
 # anything else (or either end of the text). Java's \b is Unicode-aware,
 # so the boundary is spelled out with lookarounds.
@@ -34,6 +40,11 @@ def unicode_trim(col: Column | str) -> Column:
     return F.trim(_as_col(col), F.lit(WHITE_SPACE))
 
 
+def fold_accents(col: Column | str) -> Column:
+    """Latin letters without their accents, whether these are part of the letter or follow it."""
+    return F.translate(_as_col(col), "".join(_ACCENTED) + _COMBINING, "".join(_ACCENTED.values()))
+
+
 def blank_to_null(col: Column | str) -> Column:
     """NULL when the text is empty after trimming, else the text unchanged."""
     c = _as_col(col)

@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.session import new_location
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that several later steps read.
+
+    A lost executor then repeats none of the work before it.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
                null_safe: bool = True) -> DataFrame:
     """Join ``big`` to an aggregated ``small`` side on key columns.

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.categories import category_from_name, category_from_url, fold_accents, is_junk_listing
+from pricelens.functions.categories import category_from_name, category_from_url, is_junk_listing
 from pricelens.functions.identity import history_key, sequence_id
 from pricelens.functions.parsing import (PLAIN_DECIMAL, parse_percent, parse_price_by, parse_rating,
                                          parse_timestamp)
-from pricelens.functions.text import blank_to_null, first_non_empty, unicode_trim
+from pricelens.functions.text import blank_to_null, first_non_empty, fold_accents, unicode_trim
 from pricelens.operators.common import ordered_position
 from pricelens.rules import CatalogRules
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.categories import virtual_category
-from pricelens.operators import browse, marts
+from pricelens.operators import browse, marts, matching
 from pricelens.operators.catalog import filter_funnel as funnel_op
 from pricelens.plans.inputs import Inputs
 from pricelens.schemas import CATALOG_COLUMNS
@@ -148,3 +148,8 @@ def source_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return funnel_op(inputs.cleaned, inputs.rules)
+
+
+def price_gap(spark: SparkSession, data_dir: str, similarity: float = 0.7) -> DataFrame:
+    """What the other retailers charge for each product, found by its title."""
+    return matching.price_gap(Inputs(spark, data_dir).cleaned, similarity)
