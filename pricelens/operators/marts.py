@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import round_half_up
 from pricelens.operators.common import join_small
+from pricelens.operators.quantiles import group_quantiles
+
+
+def _with_median(groups: DataFrame, rows: DataFrame, by: list[str]) -> DataFrame:
+    """``groups``, one row for each combination of ``by``, with the median price of its ``rows``."""
+    medians = group_quantiles(rows, "price", by, [0.5]).select(*by, F.col("q")[0].alias("median"))
+    return join_small(groups, medians, by)
 
 
 def source_category_summary(cleaned: DataFrame) -> DataFrame:
@@ -54,17 +61,15 @@ def retailer_comparison(cleaned: DataFrame) -> DataFrame:
     the group's median of distinct prices."""
     per_price = (cleaned.groupBy("source", "category", "price")
                  .agg(F.count(F.lit(1)).alias("volume")))
-    medians = (per_price.groupBy("source", "category")
-               .agg(round_half_up(F.median("price")).alias("median_price")))
-    return (join_small(per_price, medians, ["source", "category"], how="left")
-            .select("source", "category", "price", "volume",
-                    round_half_up(F.col("price")).alias("avg_price"), "median_price"))
+    return _with_median(per_price, per_price, ["source", "category"]).select(
+        "source", "category", "price", "volume", round_half_up(F.col("price")).alias("avg_price"),
+        round_half_up(F.col("median")).alias("median_price"))
 
 
 def retailer_comparison_by_group(cleaned: DataFrame) -> DataFrame:
-    return (cleaned.groupBy("source", "category")
-            .agg(F.count(F.lit(1)).alias("volume"), round_half_up(F.avg("price")).alias("avg_price"),
-                 round_half_up(F.median("price")).alias("median_price")))
+    by = ["source", "category"]
+    groups = cleaned.groupBy(*by).agg(F.count(F.lit(1)).alias("volume"), round_half_up(F.avg("price")).alias("avg_price"))
+    return _with_median(groups, cleaned, by).select(*by, "volume", "avg_price", round_half_up(F.col("median")).alias("median_price"))
 
 
 def analysis_features(cleaned: DataFrame,
@@ -94,10 +99,10 @@ def by_category(catalog: DataFrame) -> DataFrame:
 
 
 def descriptive(catalog: DataFrame) -> DataFrame:
-    return (catalog.filter(F.col("source").isNotNull())
-            .groupBy("source", F.col("virtual_category").alias("category"))
-            .agg(F.avg("price").alias("mean"), F.median("price").alias("median"),
-                 F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("count")))
+    by = ["source", "category"]
+    rows = catalog.filter(F.col("source").isNotNull()).select("source", F.col("virtual_category").alias("category"), "price")
+    groups = rows.groupBy(*by).agg(F.avg("price").alias("mean"), F.stddev_samp("price").alias("std"), F.count(F.lit(1)).alias("count"))
+    return _with_median(groups, rows, by).select(*by, "mean", "median", "std", "count")
 
 
 def distinct_product_counts(catalog: DataFrame) -> DataFrame:
@@ -121,11 +126,10 @@ def distinct_product_counts(catalog: DataFrame) -> DataFrame:
 
 def source_rollup(catalog: DataFrame) -> DataFrame:
     sd, mean = F.stddev_samp("price"), F.avg("price")
-    return (catalog.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("count"), mean.alias("mean"),
-                 F.median("price").alias("median"), sd.alias("std"),
-                 F.min("price").alias("min"), F.max("price").alias("max"),
-                 F.try_divide(100 * sd, F.when(mean != 0, mean)).alias("cv_pct")))
+    groups = catalog.groupBy("source").agg(
+        F.count(F.lit(1)).alias("count"), mean.alias("mean"), sd.alias("std"), F.min("price").alias("min"), F.max("price").alias("max"),
+        F.try_divide(100 * sd, F.when(mean != 0, mean)).alias("cv_pct"))
+    return _with_median(groups, catalog, ["source"]).select("source", "count", "mean", "median", "std", "min", "max", "cv_pct")
 
 
 def market_share(catalog: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import distributions as dist
 from pricelens.operators.common import join_small, previous_row
+from pricelens.operators.quantiles import group_quantiles
 
 MAX_GROUPS = 100_000
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def _round_half_up(x: float | None, places: int) -> float | None:
@@ -48,14 +50,14 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
         v = F.col(c)
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).cast("double").alias(f"{c}__min"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"), F.max(v).cast("double").alias(f"{c}__max")]
+                 F.max(v).cast("double").alias(f"{c}__max")]
     wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-                              F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-                              F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("q25"),
-                              F.col(f"{c}__q")[1].alias("q50"), F.col(f"{c}__q")[2].alias("q75"),
-                              F.col(f"{c}__max").alias("max")) for c in columns])
-    return wide.select(F.inline(rows))
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{k}").alias(k) for k in ("count", "mean", "std", "min", "max")])
+                     for c in columns])
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])))
+    quartiles = group_quantiles(values, "value", ["column_name"], QUARTILES).drop("n")
+    return join_small(wide.select(F.inline(rows)), quartiles, ["column_name"]).select(
+        "column_name", "count", "mean", "std", "min", *[F.get("q", i).alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -489,10 +491,10 @@ def _omnibus(skew, kurt, n):
 # ---------------------------------------------------------------- distributions of values
 
 def iqr_outliers(df: DataFrame, value: str, key: str, k: float = 1.5) -> DataFrame:
-    q = df.agg(F.percentile(value, [0.25, 0.75]).alias("q")).first()["q"]
-    if not q:
+    found = group_quantiles(df, value, [], [0.25, 0.75]).first()
+    if not found:
         return df.sparkSession.createDataFrame([], f"{key} string, {value} double, low_fence double, high_fence double")
-    q1, q3 = q
+    q1, q3 = found.q
     lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
     return (df.filter((F.col(value) < lo) | (F.col(value) > hi))
             .select(key, value, F.lit(lo).alias("low_fence"), F.lit(hi).alias("high_fence")))
@@ -522,9 +524,8 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
 def box_summary(df: DataFrame, value: str, group: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per group."""
     v = df.filter(F.col(value).isNotNull())
-    q = (v.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile(value, [0.25, 0.5, 0.75]).alias("q"))
-         .select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
+    q = group_quantiles(v, value, [group], QUARTILES).select(
+        group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     joined = join_small(v.select(group, value), q, [group])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))

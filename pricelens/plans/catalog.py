@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.categories import virtual_category
 from pricelens.operators import browse, marts, matching
 from pricelens.operators.catalog import filter_funnel as funnel_op
-from pricelens.plans.inputs import Inputs
+from pricelens.plans.inputs import Inputs, cached, local_copy
 from pricelens.schemas import CATALOG_COLUMNS
 from pricelens.session import new_location
 from pricelens.sources import sinks
@@ -117,7 +117,8 @@ def by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def descriptive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.descriptive(Inputs(spark, data_dir).catalog())
+    with cached(Inputs(spark, data_dir).catalog()) as rows:
+        return local_copy(marts.descriptive(rows))
 
 
 def distinct_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def distinct_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.source_rollup(Inputs(spark, data_dir).catalog())
+    with cached(Inputs(spark, data_dir).catalog()) as rows:
+        return local_copy(marts.source_rollup(rows))
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import marts
-from pricelens.plans.inputs import Inputs
+from pricelens.plans.inputs import Inputs, cached, local_copy
 from pricelens.sources import sinks
 
 
@@ -29,12 +29,13 @@ def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.materialize(marts.retailer_comparison(Inputs(spark, data_dir).cleaned),
-                             "mart_retailer_comparison")
+    with cached(Inputs(spark, data_dir).cleaned) as cleaned:
+        return sinks.materialize(marts.retailer_comparison(cleaned), "mart_retailer_comparison")
 
 
 def retailer_comparison_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.retailer_comparison_by_group(Inputs(spark, data_dir).cleaned)
+    with cached(Inputs(spark, data_dir).cleaned) as cleaned:
+        return local_copy(marts.retailer_comparison_by_group(cleaned))
 
 
 def analysis_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.describe(Inputs(spark, data_dir).catalog(), ["price", "discount_pct", "rating"])
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return local_copy(stats.describe(cat, ["price", "discount_pct", "rating"]))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    return stats.iqr_outliers(_features(Inputs(spark, data_dir)), "price", "product_id", k)
+    with cached(_features(Inputs(spark, data_dir))) as feats:
+        return stats.iqr_outliers(feats, "price", "product_id", k)
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
