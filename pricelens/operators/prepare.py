@@ -33,10 +33,14 @@ def stage_prices(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def is_valid() -> Column:
+    """Whether a staged row has a price above 0, a name and an id."""
+    return (F.col("price") > 0) & F.col("name").isNotNull() & F.col("product_id").isNotNull()
+
+
 def price_history(staged: DataFrame) -> DataFrame:
-    """Valid staged rows (price > 0, name and id present), not deduplicated."""
-    return staged.filter((F.col("price") > 0) & F.col("name").isNotNull()
-                         & F.col("product_id").isNotNull())
+    """Valid staged rows, not deduplicated."""
+    return staged.filter(is_valid())
 
 
 def latest_order() -> list[Column]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import marts
+from pricelens.operators import kpis, marts
+from pricelens.operators.prepare import is_valid
 from pricelens.plans.inputs import Inputs, cached, local_copy
 from pricelens.sources import sinks
 
@@ -41,3 +42,8 @@ def retailer_comparison_by_group(spark: SparkSession, data_dir: str) -> DataFram
 def analysis_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.materialize(marts.analysis_features(Inputs(spark, data_dir).cleaned),
                              "mart_analysis_full")
+
+
+def price_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pricing indicators by day, 7 days, 30 days and month; the stored table is fully refreshed."""
+    return sinks.materialize(kpis.price_kpis(Inputs(spark, data_dir).staged, is_valid()), "price_kpis")
