@@ -99,6 +99,16 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom, as a finite sum."""
+    if x <= 0:
+        return 1.0
+    half, odd = x / 2.0, df % 2
+    powers = [i + odd / 2.0 for i in range(df // 2)]
+    tail = sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers)
+    return min(1.0, tail + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
 def _scaled_chi_grid(df: float, points: int = 4001) -> tuple[np.ndarray, np.ndarray]:
     """Grid and weights for s = sqrt(chi2_df / df), integrating to 1."""
     sd = 1.0 / math.sqrt(2.0 * df)

@@ -9,16 +9,18 @@ probabilities. Results are small DataFrames: one row per test, group or term.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import distributions as dist
-from pricelens.operators.common import join_small, previous_row
+from pricelens.operators.common import join_small, previous_row, stored
 from pricelens.operators.quantiles import group_quantiles
 
-MAX_GROUPS = 100_000
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -29,16 +31,16 @@ def _round_half_up(x: float | None, places: int) -> float | None:
     return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
 
 
-def group_moments(df: DataFrame, value: str, group: str | Column) -> list:
-    """n, mean and sample variance per group (an aggregate of a few rows)."""
-    g = F.col(group) if isinstance(group, str) else group
-    rows = (df.filter(F.col(value).isNotNull()).groupBy(g.alias("g"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-                 F.var_samp(value).alias("var"))
-            .limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        raise ValueError("too many groups for a grouped test")
-    return rows
+def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
+    """``g``, ``n``, ``mean`` and sample variance ``var`` (NULL for one row) for every group with values."""
+    return df.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("g")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var"))
+
+
+def _moments_of(df: DataFrame, value: str, group: str, *names: str | None) -> list:
+    """The moments of the named groups, None for one without values."""
+    found = {r.g: r for r in group_moments(df.filter(F.col(group).isin(*names)), value, group).collect()}
+    return [found.get(name) for name in names]
 
 
 # ---------------------------------------------------------------- describe
@@ -84,22 +86,27 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- two-group tests
 
+def pooled_t(n_a: int, mean_a: float, var_a: float | None, n_b: int, mean_b: float, var_b: float | None) -> tuple[float, float] | None:
+    """t with pooled variance and its two-sided p; None where they are undefined."""
+    dfree = n_a + n_b - 2
+    if dfree <= 0:
+        return None
+    pooled = ((var_a or 0.0) * (n_a - 1) + (var_b or 0.0) * (n_b - 1)) / dfree
+    spread = math.sqrt(pooled * (1.0 / n_a + 1.0 / n_b))
+    if not spread > 0:
+        return None
+    t = (mean_a - mean_b) / spread
+    p = dist.t_two_sided(t, dfree)
+    return None if math.isnan(t) or math.isnan(p) else (t, p)
+
+
 def t_test(df: DataFrame, value: str, group: str, a: str, b: str) -> DataFrame:
     spark = df.sparkSession
-    mom = {r.g: r for r in group_moments(df.filter(F.col(group).isin(a, b)), value, group)}
-    ra, rb = mom.get(a), mom.get(b)
+    ra, rb = _moments_of(df, value, group, a, b)
     na, nb = (ra.n if ra else 0), (rb.n if rb else 0)
-    dfree = na + nb - 2
-    result = (0.0, dfree, 1.0, False, na, nb, "insufficient")
-    if ra and rb and dfree > 0:
-        ss = (ra.var or 0.0) * (na - 1) + (rb.var or 0.0) * (nb - 1)
-        s2 = ss / dfree
-        den = math.sqrt(s2 * (1.0 / na + 1.0 / nb))
-        if den > 0:
-            t = (ra.mean - rb.mean) / den
-            p = dist.t_two_sided(t, dfree)
-            if not (math.isnan(t) or math.isnan(p)):
-                result = (t, dfree, p, p < 0.05, na, nb, "ok")
+    result = (0.0, na + nb - 2, 1.0, False, na, nb, "insufficient")
+    if ra and rb and (test := pooled_t(na, ra.mean, ra.var, nb, rb.mean, rb.var)):
+        result = (test[0], na + nb - 2, test[1], test[1] < 0.05, na, nb, "ok")
     return spark.createDataFrame([result], "t_statistic double, df bigint, p_value double, significant boolean, "
                                            "n_a bigint, n_b bigint, status string")
 
@@ -124,8 +131,7 @@ def _cohen(ra, rb) -> float | None:
 def effect_size(df: DataFrame, value: str, group: str, a: str | None = None, b: str | None = None) -> DataFrame:
     if a is None or b is None:
         a, b = default_pair(df, group)
-    mom = {r.g: r for r in group_moments(df.filter(F.col(group).isin(a, b)), value, group)}
-    d = _cohen(mom.get(a), mom.get(b))
+    d = _cohen(*_moments_of(df, value, group, a, b))
     row = (a, b, _round_half_up(d, 4), "ok" if d is not None else "insufficient")
     return df.sparkSession.createDataFrame([row], "group_a string, group_b string, effect_size double, status string")
 
@@ -134,10 +140,9 @@ def statistical_power(df: DataFrame, value: str, group: str, a: str | None = Non
                       alpha: float = 0.05) -> DataFrame:
     if a is None or b is None:
         a, b = default_pair(df, group)
-    mom = {r.g: r for r in group_moments(df.filter(F.col(group).isin(a, b)), value, group)}
-    ra = mom.get(a)
+    ra, rb = _moments_of(df, value, group, a, b)
     n = ra.n if ra else 0
-    d = _cohen(ra, mom.get(b))
+    d = _cohen(ra, rb)
     if d is None or n < 2:
         row = (a, b, n, d, None, "insufficient")
     else:
@@ -147,76 +152,84 @@ def statistical_power(df: DataFrame, value: str, group: str, a: str | None = Non
 
 
 def mean_intervals(df: DataFrame, value: str, group: str, level: float = 0.95) -> DataFrame:
-    rows = []
-    for r in group_moments(df.filter(F.col(group).isNotNull()), value, group):
-        if r.n > 1:
-            half = dist.t_ppf(1 - (1 - level) / 2, r.n - 1) * math.sqrt(r.var) / math.sqrt(r.n)
-            rows.append((r.g, r.n, r.mean, r.mean - half, r.mean + half))
-    return df.sparkSession.createDataFrame(rows, "source string, n bigint, mean double, low double, high double")
+    """Confidence interval of each group's mean, for groups with more than one value."""
+    def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            half = [dist.t_ppf(1 - (1 - level) / 2, n - 1) * math.sqrt(var / n) for n, var in zip(groups["n"], groups["var"])]
+            yield pd.DataFrame({"source": groups["g"], "n": groups["n"], "mean": groups["mean"],
+                                "low": groups["mean"] - half, "high": groups["mean"] + half})
+
+    groups = group_moments(df.filter(F.col(group).isNotNull()), value, group).filter("n > 1")
+    return groups.mapInPandas(bounds, "source string, n bigint, mean double, low double, high double")
 
 
 # ---------------------------------------------------------------- ANOVA family
 
-def _anova(groups: list) -> tuple[float, float, float, int, int] | None:
-    """(between SS, within SS, F, k, N) from group moments."""
-    k = len(groups)
-    big_n = sum(g.n for g in groups)
-    if k < 2 or big_n - k <= 0:
-        return None
-    grand = sum(g.n * g.mean for g in groups) / big_n
-    between = sum(g.n * (g.mean - grand) ** 2 for g in groups)
-    within = sum((g.var or 0.0) * (g.n - 1) for g in groups)
-    f = (between / (k - 1)) / (within / (big_n - k)) if within > 0 else float("nan")
-    return between, within, f, k, big_n
+class Anova(NamedTuple):
+    """Sums of squares between and within ``k`` groups of ``n`` values, with F and its p (None where undefined)."""
+
+    between: float
+    within: float
+    k: int
+    n: int
+    f: float | None
+    p: float | None
+
+
+def anova_totals(groups: DataFrame) -> tuple[int, int, Anova | None]:
+    """The number of groups and of values, and the analysis of variance, None without any freedom.
+
+    ``groups`` are moments; however many there are, only sums reach the driver.
+    """
+    weighted = F.sum(F.col("n") * F.col("mean"))
+    t = groups.agg(F.count("*").alias("k"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), weighted.alias("total")).first()
+    if t.k < 2 or t.n <= t.k:
+        return t.k, t.n, None
+    sums = groups.agg(F.sum(F.col("n") * (F.col("mean") - t.total / t.n) ** 2).alias("between"),
+                      F.sum(F.coalesce("var", F.lit(0.0)) * (F.col("n") - 1)).alias("within")).first()
+    f = sums.between / (t.k - 1) / (sums.within / (t.n - t.k)) if sums.within > 0 else None
+    return t.k, t.n, Anova(sums.between, sums.within, t.k, t.n, f, None if f is None else dist.f_sf(f, t.k - 1, t.n - t.k))
 
 
 def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
     """F and p over groups with more than one row; (0, 1) when insufficient."""
-    groups = [g for g in group_moments(df.filter(F.col(group).isNotNull()), value, group) if g.n > 1]
-    res = _anova(groups)
-    n = sum(g.n for g in groups)
-    if res is None or math.isnan(res[2]) or math.isinf(res[2]):
-        row = (0.0, 1.0, len(groups), n, "insufficient")
-    else:
-        _, _, f, k, big_n = res
-        row = (f, dist.f_sf(f, k - 1, big_n - k), k, big_n, "ok")
+    groups = stored(group_moments(df.filter(F.col(group).isNotNull()), value, group).filter("n > 1"), "group-moments")
+    k, n, found = anova_totals(groups)
+    row = (found.f, found.p, k, n, "ok") if found and found.f is not None else (0.0, 1.0, k, n, "insufficient")
     return df.sparkSession.createDataFrame([row], "f_statistic double, p_value double, groups bigint, n bigint, status string")
 
 
 def anova_table(df: DataFrame, value: str, group: str) -> DataFrame:
-    groups = group_moments(df, value, group)
-    res = _anova(groups)
-    schema = "term string, sum_sq double, df double, F double, p_value double"
-    if res is None:
-        return df.sparkSession.createDataFrame([], schema)
-    between, within, f, k, big_n = res
-    p = dist.f_sf(f, k - 1, big_n - k) if not math.isnan(f) else None
-    rows = [("C(source)", between, float(k - 1), None if math.isnan(f) else f, p),
-            ("Residual", within, float(big_n - k), None, None)]
-    return df.sparkSession.createDataFrame(rows, schema)
+    found = anova_totals(stored(group_moments(df, value, group), "group-moments"))[2]
+    rows = [("C(source)", found.between, float(found.k - 1), found.f, found.p),
+            ("Residual", found.within, float(found.n - found.k), None, None)] if found else []
+    return df.sparkSession.createDataFrame(rows, "term string, sum_sq double, df double, F double, p_value double")
+
+
+def group_pairs(groups: DataFrame) -> DataFrame:
+    """Every pair of groups once, in the order of their names with NULL last: moments with suffixes 1 and 2."""
+    one, other = (groups.select(*[F.col(c).alias(f"{c}{i}") for c in groups.columns]) for i in (1, 2))
+    return one.join(other, (F.col("g1") < F.col("g2")) | (F.col("g1").isNotNull() & F.col("g2").isNull()))
 
 
 def tukey_hsd(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+    """Tukey comparisons of every pair of groups, computed on executors; none when the ANOVA isn't significant."""
     schema = "group1 string, group2 string, meandiff double, p_adj double, lower double, upper double, reject boolean"
-    spark = df.sparkSession
-    groups = sorted(group_moments(df, value, group), key=lambda g: (g.g is None, g.g))
-    res = _anova(groups)
-    if res is None or math.isnan(res[2]) or dist.f_sf(res[2], res[3] - 1, res[4] - res[3]) >= 0.05:
-        return spark.createDataFrame([], schema)
-    _, within, _, k, big_n = res
-    dfree = big_n - k
-    mse = within / dfree
-    qcrit = dist.studentized_range_ppf(1 - alpha, k, dfree)
-    rows = []
-    for i in range(k):
-        for j in range(i + 1, k):
-            g1, g2 = groups[i], groups[j]
-            diff = g2.mean - g1.mean
-            se = math.sqrt(mse / 2.0 * (1.0 / g1.n + 1.0 / g2.n))
-            p = dist.studentized_range_sf(abs(diff) / se, k, dfree) if se > 0 else None
-            rows.append((g1.g, g2.g, diff, p, diff - qcrit * se, diff + qcrit * se,
-                         bool(p is not None and p < alpha)))
-    return spark.createDataFrame(rows, schema)
+    groups = stored(group_moments(df, value, group), "group-moments")
+    k, n, found = anova_totals(groups)
+    if found is None or found.p is None or found.p >= 0.05:
+        return df.sparkSession.createDataFrame([], schema)
+    mse, critical = found.within / (n - k), dist.studentized_range_ppf(1 - alpha, k, n - k)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            error = np.sqrt(mse / 2.0 * (1.0 / pairs["n1"] + 1.0 / pairs["n2"]))
+            diff = pairs["mean2"] - pairs["mean1"]
+            p = np.array([dist.studentized_range_sf(q, k, n - k) for q in diff.abs() / error])
+            yield pd.DataFrame({"group1": pairs["g1"], "group2": pairs["g2"], "meandiff": diff, "p_adj": p, "lower": diff - critical * error,
+                                "upper": diff + critical * error, "reject": p < alpha})
+
+    return group_pairs(groups).mapInPandas(compare, schema)
 
 
 # ---------------------------------------------------------------- ranks
@@ -291,7 +304,6 @@ def normality_test(df: DataFrame, value: str) -> DataFrame:
     logit_grid, z_grid = dist.normal_scores_table()
 
     def scores(batches):
-        import pandas as pd
         for pdf in batches:
             p = (pdf["i"].to_numpy(dtype=float) - 0.375) / (n + 0.25)
             m = np.interp(np.log(p) - np.log1p(-p), logit_grid, z_grid)

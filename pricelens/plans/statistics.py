@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import marts, stats
+from pricelens.operators import differences, marts, panel, stats
 from pricelens.plans.inputs import Inputs, cached, local_copy
 
 
@@ -134,3 +134,14 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tukey_hsd(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     return stats.tukey_hsd(_features(Inputs(spark, data_dir)), "price", "source", alpha)
+
+
+def difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether catalogue prices differ between retailers, in level and in spread."""
+    with cached(Inputs(spark, data_dir).catalog()) as cat:
+        return differences.difference_tests(cat, "price", "source")
+
+
+def panel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How discount, rating and time go with the price of one and the same product."""
+    return panel.panel_regression(Inputs(spark, data_dir).history)
