@@ -25,7 +25,8 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned table, written in place of the previous one and read back."""
-    return sinks.materialize(Inputs(spark, data_dir).cleaned, "prices_cleaned")
+    inputs = Inputs(spark, data_dir)
+    return sinks.materialize(inputs.cleaned, inputs.cleaned_name)
 
 
 def virtual_categories(spark: SparkSession, data_dir: str) -> DataFrame:

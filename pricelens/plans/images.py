@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import images
@@ -14,13 +14,21 @@ def build_image_lookup(spark: SparkSession, data_dir: str, key_len: int = 500) -
     return images.build_image_lookup(Inputs(spark, data_dir).table("image_refs"), key_len)
 
 
+def repair_stored_images(inputs: Inputs) -> dict[str, int]:
+    """Put looked-up images into the stored cleaned table; returns how many rows matched and how many didn't."""
+    name = inputs.stored_cleaned()
+    repaired = images.merge_images(inputs.spark.table(name), images.build_image_lookup(inputs.table("image_refs"), 500), 500)
+    seen = Observation("repaired")
+    counts = [F.count_if("updated").alias("matched"), F.count_if(~F.col("updated")).alias("unmatched")]
+    sinks.replace_table(repaired.observe(seen, *counts).drop("updated"), name)
+    return seen.get
+
+
 def repair_product_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put looked-up images into the stored cleaned table; returns what changes for the observed products."""
     inputs = Inputs(spark, data_dir)
+    sinks.report(spark, "repair_product_images", [("images", repair_stored_images(inputs))])
     lookup = images.build_image_lookup(inputs.table("image_refs"), 500)
-    path = inputs.stored_cleaned()
-    repaired = images.merge_images(sinks.read_versioned(spark, path), lookup, 500)
-    sinks.write_version(repaired.drop("updated"), path)
     return images.merge_images(inputs.cleaned, lookup, 500).select("product_id", "name", "source", "image_url", "updated")
 
 
@@ -47,13 +55,12 @@ def matched_names(spark: SparkSession, data_dir: str, key_len: int = 300,
 
 def add_image_column(spark: SparkSession, data_dir: str, column: str = "image_url",
                      dtype: str = "string") -> DataFrame:
-    """Write the raw table as a versioned table, then add the column in place."""
+    """Store the raw table if it isn't yet, then add the column to it."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.table("price_observations")
-    path = sinks.warehouse_path(spark, "prices_raw_versions")
-    if sinks.current_version(spark, path) is None:
-        sinks.write_version(raw, path)
-    return sinks.add_column(spark, path, column, dtype)
+    name = f"observations_{inputs.cleaned_name}"
+    if not spark.catalog.tableExists(name):
+        sinks.replace_table(inputs.table("price_observations"), name)
+    return sinks.add_column(spark, name, column, dtype)
 
 
 def image_merge_report(spark: SparkSession, data_dir: str, key_len: int = 500) -> DataFrame:

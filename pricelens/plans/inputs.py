@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -72,12 +73,16 @@ class Inputs:
     def cleaned(self) -> DataFrame:
         return latest_prices(self.history)
 
+    @property
+    def cleaned_name(self) -> str:
+        """The stored cleaned table of this data folder in the catalog."""
+        return f"prices_cleaned_{zlib.crc32(self.data_dir.rstrip('/').encode()):08x}"
+
     def stored_cleaned(self) -> str:
-        """Location of the stored cleaned table, which is written first if there is none."""
-        path = sinks.warehouse_path(self.spark, "prices_cleaned")
-        if sinks.current_version(self.spark, path) is None:
-            sinks.write_version(self.cleaned, path)
-        return path
+        """Name of the stored cleaned table, which is written first if there is none."""
+        if not self.spark.catalog.tableExists(self.cleaned_name):
+            sinks.replace_table(self.cleaned, self.cleaned_name)
+        return self.cleaned_name
 
     def catalog(self, mode: str = "as_served") -> DataFrame:
         return build_catalog(self.cleaned, self.rules, mode)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def warehouse_path(spark: SparkSession, table: str) -> str:
     """Stable location of a named table for this application.
@@ -35,22 +38,44 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         else df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
-    """Publish a model as a temporary view or a fully refreshed table.
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to new files and let the catalog's table ``name`` point to them; returns these rows.
 
-    A table is written as a new version and then made current, so readers
-    of the previous version are never disturbed and concurrent writers
-    never see each other's partial output.
+    Readers see the old rows or the new ones. ``df`` may read the old table. Old
+    files stay where they are.
     """
+    spark = df.sparkSession
+    path = f"{warehouse_path(spark, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    if spark.catalog.tableExists(name):
+        if _columns(spark.table(name)) == _columns(df):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return written
+        spark.sql(f"DROP TABLE {name}")  # the table's entry only: its files aren't managed by the catalog
+    spark.catalog.createTable(name, path, "parquet", df.schema)
+    return written
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+    """Publish a model as a temporary view or a fully refreshed table of the catalog."""
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
-    return write_version(df, warehouse_path(df.sparkSession, name))
+    return replace_table(df, name)
 
 
-def read_table_version(spark: SparkSession, name: str) -> DataFrame:
-    """The current version of a named table written by ``materialize``."""
-    return read_versioned(spark, warehouse_path(spark, name))
+def report(spark: SparkSession, job: str, steps: list[tuple[str, dict[str, int]]]) -> None:
+    """Leave the row counts of a run in the temporary view ``<job>_report`` (step, measure, rows), and log them."""
+    rows = [(step, measure, int(count)) for step, counts in steps for measure, count in counts.items()]
+    spark.createDataFrame(rows, "step string, measure string, rows bigint").createOrReplaceTempView(f"{job}_report")
+    for step, measure, count in rows:
+        log.info("%s, %s: %d rows %s", job, step, count, measure)
 
 
 def _csv_field(col: F.Column, dtype: T.DataType) -> F.Column:
@@ -98,94 +123,20 @@ def to_json_records(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def add_column(spark: SparkSession, path: str, column: str, dtype: str = "string") -> DataFrame:
-    """Add a nullable column to a stored Parquet table when absent.
+def add_column(spark: SparkSession, name: str, column: str, dtype: str = "string") -> DataFrame:
+    """Add a nullable column to a table of the catalog when absent; no file is written.
 
-    Parquet files are immutable, so the table's schema is extended by writing
-    the new column into a new version of the table beside the old one and
-    switching a pointer file; existing values are untouched. Returns the
-    columns with their 1-based ordinals.
+    Returns the columns with their 1-based ordinals.
     """
-    current = read_versioned(spark, path)
-    if column not in current.columns:
-        current = write_version(current.withColumn(column, F.lit(None).cast(dtype)), path)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(current.schema.fields)]
+    if column.lower() not in map(str.lower, spark.table(name).columns):
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS (`{column}` {dtype})")
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(spark.table(name).schema.fields)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
 
 
-_POINTER = "_current_version"
-
-
-def fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, target = fs_path(spark, path)
-    return fs.exists(target)
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Put a small text in place of the one before (no Spark job).
-
-    ``path`` is a folder of numbered files, of which the highest counts. A new
-    text is written beside them and renamed to the next number; none is ever
-    removed, so a stop at any moment leaves the old text or the new one.
-    """
-    fs, folder = fs_path(spark, path)
-    fs.mkdirs(folder)
-    _, tmp = fs_path(spark, f"{path}/tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    number = _last_marker(fs, folder) + 1
-    while fs.exists(fs_path(spark, f"{path}/{number:012d}")[1]) or not fs.rename(tmp, fs_path(spark, f"{path}/{number:012d}")[1]):
-        number += 1
-
-
-def _last_marker(fs, folder) -> int:
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return max((int(name) for name in names if name.isdigit()), default=0)
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, folder = fs_path(spark, path)
-    number = _last_marker(fs, folder) if fs.exists(folder) else 0
-    if not number:
-        return None
-    stream = fs.open(fs_path(spark, f"{path}/{number:012d}")[1])
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folders that make up a versioned table, one per line, if any."""
-    return read_marker(spark, f"{path}/{_POINTER}")
-
-
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    folders = [f"{path}/{name}" for name in (current_version(spark, path) or "").split()]
-    return spark.read.schema(spark.read.parquet(folders[0]).schema).parquet(*folders)
-
-
-def write_version(df: DataFrame, path: str, added: bool = False) -> DataFrame:
-    """Write ``df`` as the table at ``path``, or as further rows of it if ``added``.
-
-    The new files are complete before the pointer moves, so readers never see
-    a half-written table, and the files being read are never overwritten.
-    """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{path}/{version}")
-    kept = (current_version(spark, path) or "").split() if added else []
-    write_marker(spark, f"{path}/{_POINTER}", "\n".join([*kept, version]))
-    return read_versioned(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -195,23 +146,19 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
-def append_rows(df: DataFrame, path: str) -> int:
-    """Append rows to a versioned table, aligned to its schema; returns the
-    number of rows appended. Files already there stay as they are."""
-    from pyspark.sql import Observation
-    spark = df.sparkSession
-    current = read_versioned(spark, path)
+def append_rows(df: DataFrame, name: str) -> int:
+    """Append rows to a table of the catalog, aligned to its columns; returns how many."""
     seen = Observation("appended")
-    new = align_to(df, current.schema).observe(seen, F.count(F.lit(1)).alias("n"))
-    write_version(new, path, added=True)
+    align_to(df, df.sparkSession.table(name).schema).observe(seen, F.count(F.lit(1)).alias("n")).write.insertInto(name)
     return int(seen.get["n"])
 
 
-def replace_source(df: DataFrame, path: str, source: str) -> DataFrame:
-    """Remove every row of one retailer from a versioned table and insert the
-    given rows, even when there are none (a static replacement)."""
-    spark = df.sparkSession
-    current = read_versioned(spark, path)
-    kept = current.filter(~F.col("source").eqNullSafe(F.lit(source)))
-    incoming = align_to(df, current.schema).withColumn("source", F.lit(source))
-    return write_version(kept.unionByName(incoming), path)
+def replace_source(df: DataFrame, name: str, source: str) -> dict[str, int]:
+    """Put the given rows in place of all rows of one retailer, even when there are none; returns the counts."""
+    current = df.sparkSession.table(name)
+    of_source = F.col("source").eqNullSafe(F.lit(source))
+    before, inserted = Observation("before"), Observation("inserted")
+    kept = current.observe(before, F.count_if(of_source).alias("n")).filter(~of_source)
+    incoming = align_to(df, current.schema).withColumn("source", F.lit(source)).observe(inserted, F.count(F.lit(1)).alias("n"))
+    replace_table(kept.unionByName(incoming), name)
+    return {"deleted": before.get["n"], "inserted": inserted.get["n"]}

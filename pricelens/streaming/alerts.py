@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.common import previous_row
 from pricelens.operators.prepare import price_history, stage_prices
-from pricelens.schemas import PRICE_OBSERVATIONS
+from pricelens.schemas import D, PRICE_OBSERVATIONS, S, TS, struct
 from pricelens.session import ensure_utc
+from pricelens.streaming.state import KeptRows
 
 ALERT_SCHEMA = ("product_id string, name string, source string, scraped_at timestamp, price double, "
                 "previous_price double, previous_at timestamp, change_pct double")
-STATE_SCHEMA = "product_id string, scraped_at timestamp, price double"
-# Every so many batches, the last prices of all products are written instead of those that changed.
-FULL_STATE_EVERY = 20
+STATE_SCHEMA = struct(("product_id", S), ("scraped_at", TS), ("price", D))
 
 
 def accepted_rows(arrivals: DataFrame, last: DataFrame) -> DataFrame:
@@ -65,24 +64,18 @@ def _last_prices(rows: DataFrame) -> DataFrame:
 
 
 def _process(output_dir: str, state_dir: str, threshold: float):
-    def state_path(batch_id: int) -> str:
-        return f"{state_dir}/last-prices/batch-{batch_id:09d}"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_utc(spark)
         rows = price_history(stage_prices(batch, carry=("loaded_at",))).filter(F.col("scraped_at").isNotNull()).select(
             "product_id", "name", "source", "scraped_at", "url", "price", "loaded_at")
-        full_since = max(batch_id - 1, 0) // FULL_STATE_EVERY * FULL_STATE_EVERY
-        earlier = [state_path(i) for i in range(full_since, batch_id)]
-        last = _last_prices(spark.read.schema(STATE_SCHEMA).parquet(*earlier)) if earlier else spark.createDataFrame([], STATE_SCHEMA)
+        kept = KeptRows(spark, f"{state_dir}/last-prices", STATE_SCHEMA, _last_prices)
+        last = kept.before(batch_id)
         accepted = accepted_rows(rows, last).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = last.join(accepted.select("product_id"), "product_id", "left_semi")
             price_changes(accepted, touched, threshold).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-            changed = accepted.select("product_id", "scraped_at", "price")
-            state = changed.unionByName(last) if batch_id % FULL_STATE_EVERY == 0 else changed
-            _last_prices(state).write.mode("overwrite").parquet(state_path(batch_id))
+            kept.write(batch_id, accepted.select("product_id", "scraped_at", "price"))
         finally:
             accepted.unpersist()
     return handle

@@ -1,13 +1,11 @@
 """Incremental refresh: arriving observation files extend the history and
-update the latest-price snapshot.
-
-Each micro-batch is staged and filtered like the batch history. The valid
-rows are written under their batch id (a replayed batch overwrites its own
-output, so history never gains duplicates), and the snapshot for batch N is
-the per-product minimum of the order key over snapshot N-1 plus the batch.
-Because that choice is associative, the final snapshot equals the batch
-``latest_prices`` over all rows, whatever order the files arrive in; a late
-row replaces the snapshot row only when it wins the order.
+update the newest row of every product.
+
+Each micro-batch is staged and filtered like the batch history. Its valid rows
+are written under its batch id, so that a repeated batch never doubles them. The
+newest row per product is the same however rows are grouped and ordered;
+therefore the result equals the batch ``latest_prices`` over all rows, and a
+late row takes a product's place only when it wins the order.
 """
 
 from __future__ import annotations
@@ -17,49 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators.prepare import latest_prices, price_history, stage_prices
 from pricelens.schemas import PRICE_OBSERVATIONS, STAGED
 from pricelens.session import ensure_utc, shared_dir
-from pricelens.sources.sinks import fs_path, read_marker, write_marker
-
-_COMMITTED = "_committed_batch"
-
-
-def _last_committed(spark: SparkSession, state_dir: str) -> int | None:
-    text = read_marker(spark, f"{state_dir}/{_COMMITTED}")
-    return int(text) if text else None
-
+from pricelens.sources.sinks import exists
+from pricelens.streaming.state import KeptRows
 
-def _commit(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    write_marker(spark, f"{state_dir}/{_COMMITTED}", str(batch_id))
 
-
-def snapshot_path(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/snapshot/batch_id={batch_id}"
+def _newest(spark: SparkSession, state_dir: str) -> KeptRows:
+    return KeptRows(spark, f"{state_dir}/newest", STAGED, latest_prices)
 
 
 def _process(state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_utc(spark)
+        ensure_utc(batch.sparkSession)
+        newest = _newest(batch.sparkSession, state_dir)
+        newest.before(batch_id)  # fails where the state is gone
         valid = price_history(stage_prices(batch))
         valid.write.mode("overwrite").parquet(f"{state_dir}/history/batch_id={batch_id}")
-        last = _last_committed(spark, state_dir)
-        # Build on the newest committed snapshot older than this batch; a
-        # replayed batch N therefore rebuilds from N-1, never from itself.
-        if batch_id > 0 and last is None:
-            raise RuntimeError(f"no snapshot is committed in {state_dir}, but batch {batch_id} needs one")
-        combined = valid
-        if batch_id > 0:
-            base = snapshot_path(state_dir, last if last < batch_id else batch_id - 1)
-            combined = spark.read.schema(STAGED).parquet(base).unionByName(valid)
-        latest_prices(combined).write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id))
-        _commit(spark, state_dir, batch_id)
+        newest.write(batch_id, valid)
     return handle
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = fs_path(spark, path)
-    return fs.exists(p)
-
-
 def default_state_dir(spark: SparkSession, name: str = "stream-refresh") -> str:
     return f"{shared_dir(spark)}/pricelens-streams/{name}"
 
@@ -82,14 +56,12 @@ def run_refresh(spark: SparkSession, landing_dir: str, state_dir: str, files_per
 
 
 def latest_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
-    last = _last_committed(spark, state_dir)
-    if last is None:
-        return spark.createDataFrame([], STAGED)
-    return spark.read.schema(STAGED).parquet(snapshot_path(state_dir, last))
+    """The newest valid row of every product so far."""
+    return _newest(spark, state_dir).current()
 
 
 def history_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """All valid rows appended so far (one folder per micro-batch)."""
-    if not _exists(spark, f"{state_dir}/history"):
+    if not exists(spark, f"{state_dir}/history"):
         return spark.createDataFrame([], STAGED)
     return spark.read.schema(STAGED).parquet(f"{state_dir}/history").select(*[f.name for f in STAGED.fields])

@@ -14,17 +14,25 @@ from pricelens.sources.listings import load_raw, read_csv_assets
 
 
 def test_append_and_replace_source(spark):
-    path = tempfile.mkdtemp(prefix="pricelens-versioned-") + "/t"
     base = spark.createDataFrame([("a", "souk.example", 1.0), ("b", "bazar.example", 2.0)],
                                  "name string, source string, price double")
-    sinks.write_version(base, path)
-    assert sinks.append_rows(spark.createDataFrame([("c",)], "name string"), path) == 1
-    assert sinks.read_versioned(spark, path).filter(F.col("source").isNull()).count() == 1
-    sinks.replace_source(spark.createDataFrame([], "name string, price double"), path, "bazar.example")
-    after = sinks.read_versioned(spark, path)
+    sinks.replace_table(base, "generic_rows")
+    assert sinks.append_rows(spark.createDataFrame([("c",)], "name string"), "generic_rows") == 1
+    assert spark.table("generic_rows").filter(F.col("source").isNull()).count() == 1
+    counts = sinks.replace_source(spark.createDataFrame([], "name string, price double"), "generic_rows", "bazar.example")
+    after = spark.table("generic_rows")
+    assert counts == {"deleted": 1, "inserted": 0}
     assert after.filter(F.col("source") == "bazar.example").count() == 0 and after.count() == 2
 
 
+def test_replaced_tables_keep_their_readers_and_take_new_columns(spark):
+    first = sinks.replace_table(spark.createDataFrame([("a",)], "name string"), "changing_rows")
+    sinks.replace_table(spark.table("changing_rows").union(spark.table("changing_rows")), "changing_rows")
+    assert first.count() == 1 and spark.table("changing_rows").count() == 2
+    sinks.replace_table(spark.createDataFrame([(1, "a")], "id int, name string"), "changing_rows")
+    assert spark.table("changing_rows").columns == ["id", "name"]
+
+
 def test_load_raw_and_csv_assets(spark):
     folder = tempfile.mkdtemp(prefix="pricelens-assets-")
     with open(os.path.join(folder, "rows.json"), "w", encoding="utf-8") as fh:

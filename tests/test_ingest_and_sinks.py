@@ -146,12 +146,11 @@ def test_json_records(spark):
 
 
 def test_add_column_is_idempotent(spark):
-    path = tempfile.mkdtemp(prefix="pricelens-table-") + "/t"
-    sinks.write_version(spark.createDataFrame([("x", 1.0)], "name string, price double"), path)
-    first = sinks.add_column(spark, path, "image_url").collect()
-    second = sinks.add_column(spark, path, "image_url").collect()
+    sinks.replace_table(spark.createDataFrame([("x", 1.0)], "name string, price double"), "widened_rows")
+    first = sinks.add_column(spark, "widened_rows", "image_url").collect()
+    second = sinks.add_column(spark, "widened_rows", "image_url").collect()
     assert first == second and [r.column_name for r in first] == ["name", "price", "image_url"]
-    assert sinks.read_versioned(spark, path).first().image_url is None
+    assert spark.table("widened_rows").first().image_url is None
 
 
 def test_image_merge(spark):

@@ -16,12 +16,13 @@ from pricelens.sources.listings import read_listings
 
 def test_hourly_refresh_is_repeatable(spark, sf001):
     first = {r.table_name: r.rows for r in refresh.hourly_refresh(spark, sf001).collect()}
-    cleaned_once = sinks.read_table_version(spark, "prices_cleaned")
+    # The second run writes new files, so the rows of the first stay readable.
+    cleaned_once = spark.read.parquet(*spark.table(Inputs(spark, sf001).cleaned_name).inputFiles())
     second = {r.table_name: r.rows for r in refresh.hourly_refresh(spark, sf001).collect()}
-    cleaned_twice = sinks.read_table_version(spark, "prices_cleaned")
+    cleaned_twice = spark.table(Inputs(spark, sf001).cleaned_name)
     assert first == second and len(first) == 8
     assert cleaned_once.exceptAll(cleaned_twice).count() == 0
-    raw = sinks.read_table_version(spark, "prices_raw")
+    raw = spark.table("prices_raw")
     assert len(raw.columns) == 11
     assert raw.filter(F.col("category").rlike("[ÉéÈè]")).count() == 0
 
@@ -63,7 +64,7 @@ def test_archive_is_partitioned_by_date_and_unique(spark, sf001):
     assert rows.groupBy("row_key", "source").count().filter("count > 1").count() == 0
     path = sinks.warehouse_path(spark, "price_archive")
     dates = [d for d in os.listdir(path) if d.startswith("scrape_date=")]
-    stored = spark.read.parquet(path)
+    stored = ingest.archived(spark, path)
     assert len(dates) > 1 and stored.count() == rows.count()
 
 

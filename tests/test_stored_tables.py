@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import distributions
 from pricelens.operators.extract import _offer_text
 from pricelens.plans import catalog, images, ingest
+from pricelens.plans.inputs import Inputs
 from pricelens.schemas import STAGED_COLUMNS
 from pricelens.session import new_location
 from pricelens.sources import sinks
@@ -30,7 +31,7 @@ def test_archive_keeps_earlier_batches_of_a_day_and_the_later_write(spark):
 
 def test_all_jobs_change_one_cleaned_table(spark, sf0001):
     def stored():
-        return sinks.read_table_version(spark, "prices_cleaned")
+        return spark.table(Inputs(spark, sf0001).cleaned_name)
 
     before = catalog.latest_prices(spark, sf0001).count()
     imported = ingest.import_retailer_listings(spark, sf0001).count()
@@ -46,21 +47,30 @@ def test_all_jobs_change_one_cleaned_table(spark, sf0001):
     assert stored().columns == list(STAGED_COLUMNS)
 
 
-def test_a_stop_while_a_marker_is_written_leaves_the_old_text(spark, monkeypatch):
-    path = new_location(spark, "marker")
-    sinks.write_marker(spark, path, "one")
-    monkeypatch.setattr(sinks, "_last_marker", lambda *_: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
-        sinks.write_marker(spark, path, "two")
-    monkeypatch.undo()
-    assert sinks.read_marker(spark, path) == "one"
-    sinks.write_marker(spark, path, "three")
-    assert sinks.read_marker(spark, path) == "three"
-
-
-def test_stream_batch_without_its_base_snapshot_fails(spark, sf0001):
+def test_maintenance_builds_on_each_step_and_is_repeatable(spark, odd):
+    table = ingest.maintain_cleaned_table(spark, odd)
+    first, steps = table.collect(), {(r.step, r.measure): r.rows for r in spark.table("maintain_cleaned_table_report").collect()}
+    inputs = ingest.FeedInputs(spark, odd)
+    cleaned = inputs.cleaned.collect()
+    lookup = {r.product_name: r.image_url for r in images.build_image_lookup(spark, odd).collect()}
+    expected = {r.product_id for r in cleaned if r.source != "bazar.example"}
+    imported = ingest.import_retailer_listings(spark, odd).collect()
+    accepted = [r for r in ingest.triage_and_replace_source(spark, odd).collect() if r.reject_reason is None]
+    known = {r.name for r in cleaned if r.source == "voltia.example"}
+    missing = [r for r in ingest.import_retailer_listings(spark, odd, "voltia.example").collect() if r.name not in known]
+    expected |= {r.product_id for r in [*imported, *accepted, *missing]}
+    assert {r.product_id for r in first} == expected and len(first) == len(expected)
+    assert steps["import globalmart.example", "inserted"] == len(imported) and steps["backfill voltia.example", "inserted"] == len(missing)
+    assert steps["classified ads bazar.example", "inserted"] == len(accepted)
+    assert all(r.image_url == lookup[r.name[:500]] for r in first if r.name[:500] in lookup)
+    assert table.columns == list(STAGED_COLUMNS)
+    again = ingest.maintain_cleaned_table(spark, odd).collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_stream_batch_without_the_rows_before_it_fails(spark, sf0001):
     batch = spark.read.parquet(f"{sf0001}/price_observations.parquet").limit(1)
-    with pytest.raises(RuntimeError, match="no snapshot"):
+    with pytest.raises(RuntimeError, match="needs the rows of the one before"):
         streaming._process(new_location(spark, "state"))(batch, 3)
 
 

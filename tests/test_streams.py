@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from pricelens.schemas import PRICE_OBSERVATIONS
-from pricelens.streaming import alerts, monitor
+from pricelens.streaming import alerts, monitor, state
 
 START = dt.datetime(2026, 1, 5)
 
@@ -56,7 +56,7 @@ def _plain_alerts(rows):
 
 @pytest.mark.parametrize("sizes", [(2000,), (100, 1, 300, 50, 2000)])
 def test_alerts_equal_a_plain_walk_over_arrivals(spark, tmp_path, monkeypatch, sizes):
-    monkeypatch.setattr(alerts, "FULL_STATE_EVERY", 2)
+    monkeypatch.setattr(state, "FULL_EVERY", 2)
     rows = sorted(_arrivals(), key=lambda r: r[-1])
     # Batches end between loads, as files do.
     cuts, start, at = [], 0, 0
