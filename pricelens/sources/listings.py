@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pricelens.operators.common import ordered_position
 from pricelens.schemas import LISTING_RECORD, LISTING_TEXT_FIELDS
@@ -29,6 +32,21 @@ def read_listings(spark: SparkSession, paths: list[str] | str, multiline: bool =
     return numbered.select("feed_file", F.col("position").alias("record_no"), *LISTING_TEXT_FIELDS)
 
 
+def read_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON array file under ``folder``: ``feed_file`` (its path from there) and ``records``, NULL for a broken file.
+
+    A file that is cut off or isn't an array is broken as a whole. One without
+    any content, or that goes while others are read, is passed over. All fields
+    are text.
+    """
+    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).option("ignoreMissingFiles", True).text(folder)
+             .select("value", F.col("_metadata.file_path").alias("path")))
+    inside = re.sub(r"^\w+:/+", "/", folder).rstrip("/") + "/"
+    feed_file = F.url_decode(F.replace(F.substring(F.col("path"), F.instr("path", inside) + len(inside), F.length("path")), F.lit("+"), F.lit("%2B")))
+    is_array = F.col("value").rlike(r"(?s)^\s*\[.*\]\s*$")
+    return files.select(feed_file.alias("feed_file"), F.when(is_array, F.from_json("value", ArrayType(LISTING_RECORD))).alias("records"))
+
+
 def write_listings(df: DataFrame, path: str) -> DataFrame:
     """One UTF-8 JSON-lines output per retailer (folder ``retailer=<source>``),
     replacing the previous outputs. Records keep their own ``source`` field,
