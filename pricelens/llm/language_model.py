@@ -1,54 +1,55 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model interpolates word pairs with single words. Every training text is
-counted. A pair or word is kept for the filter if it makes up at least
-``share`` of all training tokens, which bounds the filter whatever the size of
-the corpus. Counts are put on a logarithmic scale; an n-gram of level q is
-entered q times, once for each level, and probes for level 1, 2, ... until one
-fails give the level back.
+The model interpolates word pairs with single words. Every word and every pair
+of the training texts is counted and kept, however rare. Pairs go into Bloom
+filters on a logarithmic scale: a pair of level q is entered q times, once for
+each level, and probes for level 1, 2, ... until one fails give the level back.
 
-With the count c, absolute discount d and number of kept followers of a word::
+The filters grow with the corpus, so no worker holds all of them. A hash deals
+words and pairs into buckets of bounded size, each with a filter for its pairs
+and exact counts of its words. To score texts, each block of them asks every
+bucket once for all that it needs from there.
 
-    P(w | h) = max(c(h w) - d, 0) / c(h)  +  left(h) * P(w)
-    P(w)     = (c(w) + 1) / (N + V + 1)
+With the count c and the number of training tokens N and of distinct ones V::
 
-where left(h) is what the discounted pairs leave of h's mass. P(w) uses exact
-counts: those of frequent words are broadcast, those of rare ones are joined.
+    P(w | h) = (c(h w) + PRIOR * P(w)) / (c(h) + PRIOR)
+    P(w)     = (c(w) + 1) / (N + V + 1)
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from pricelens.llm.text import WHITE, map_texts, split_words
-from pricelens.session import shared_dir
+from pricelens.llm.components import stored
+from pricelens.llm.text import WHITE, split_words
 
 END = -1  # the token that closes a text
-BASE = 1.3  # ratio of neighbouring count levels
-SLICE = 1 << 19  # bits of the filter that one group of n-grams is entered in
-BITS, PROBES = 16, 10  # bits for each entry and places it sets: one false answer in about 2,000
-DISCOUNT = 0.75
+BASE = 1.5  # ratio of neighbouring count levels
+BITS, PROBES = 14, 8  # bits for each entry and places it sets: about one false answer in 600
+PRIOR = 100.0
+BUCKET_BYTES = 4_000_000  # of training text for each bucket
+BLOCK_TOKENS = 1_000_000
+WORD, PAIR = 1, 2
+ASKED = "block long, bucket int, kind byte, keys binary"
 
 
 @dataclass
 class Model:
-    """A trained model; ``frequent`` holds exact counts of frequent words, ``counts`` those of all words."""
+    """A trained model; ``buckets`` has one row for each of its ``number`` buckets that holds anything."""
 
-    counts: DataFrame
+    buckets: DataFrame
+    number: int
     tokens: int
     words: int
-    cutoff: float
-    frequent: Broadcast
-    bits: Broadcast
 
 
 def _mix(value: np.ndarray) -> np.ndarray:
@@ -62,192 +63,204 @@ def _mix(value: np.ndarray) -> np.ndarray:
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One number for each pair of word hashes."""
-    return _mix(first.view(np.uint64) * np.uint64(3) + _mix(second.view(np.uint64))).view(np.int64)
+    return _mix(first.view(np.uint64) * np.uint64(3) + _mix(second.view(np.uint64)))
+
 
+def _dealt(keys: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of keys by bucket, the buckets that have any, and where each begins in that order."""
+    bucket = _mix(keys.view(np.uint64)) % np.uint64(number)
+    order = np.argsort(bucket, kind="stable")
+    present, starts = np.unique(bucket[order], return_index=True)
+    return order, present.astype(np.int32), np.append(starts, len(keys))
 
-def _rest(words: np.ndarray) -> np.ndarray:
-    """The key under which the mass left by a word's pairs is stored."""
-    return _mix(words.view(np.uint64) + np.uint64(0x5851F42D4C957F2D)).view(np.int64)
 
+def _packed(kind: int, keys: np.ndarray) -> np.ndarray:
+    """Words keep their whole hash; within its bucket, 32 bits tell a pair from others as well as the filter does."""
+    return keys.view(np.int64) if kind == WORD else (keys >> np.uint64(32)).astype(np.uint32)
 
-def _places(keys: np.ndarray, levels: np.ndarray, probe: int) -> np.ndarray:
-    """The bit of its slice that a probe of a key at a level looks at."""
-    seed = _mix(keys.view(np.uint64) ^ _mix(levels.astype(np.uint64) + np.uint64(1)))
-    step = seed >> np.uint64(32) | np.uint64(1)
-    return ((seed + np.uint64(probe) * step) % np.uint64(SLICE)).astype(np.int64)
 
+def _places(keys: np.ndarray, levels: np.ndarray | int, probe: int, bits: int) -> np.ndarray:
+    """The bit that a probe of a pair at a level looks at."""
+    seed = _mix(keys.astype(np.uint64) << np.uint64(8) | np.asarray(levels).astype(np.uint64))
+    return ((seed + np.uint64(probe) * (seed >> np.uint64(32) | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
 
-def _slices(keys: np.ndarray, number: int) -> np.ndarray:
-    return (_mix(keys) % np.uint64(number)).astype(np.int64)
+
+def fill_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter, as bytes, with each key once for every level up to that of its count."""
+    levels = (np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64) + 1
+    bits = np.zeros(-(-max(int(levels.sum()) * BITS, 64) // 8) * 8, bool)
+    for level in range(int(levels.max(initial=0))):
+        entered = keys[levels > level]
+        for probe in range(PROBES):
+            bits[_places(entered, level, probe, len(bits))] = True
+    return np.packbits(bits, bitorder="little")
 
 
-def probe_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key in a filter with one row of bytes for each slice; 0 if absent."""
-    levels, active, rows = np.zeros(len(keys), np.int64), np.arange(len(keys)), _slices(keys, len(bits))
+def probe_counts(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count that each key's level stands for; 0 if absent."""
+    levels, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
     while len(active):
         for probe in range(PROBES):
-            at = _places(keys[active], levels[active], probe)
-            active = active[bits[rows[active], at >> 3] >> (at & 7) & 1 > 0]
+            at = _places(keys[active], levels[active], probe, 8 * len(filled))
+            active = active[filled[at >> 3] >> (at & 7) & 1 > 0]
         levels[active] += 1
-    return levels
+    # The middle of the whole numbers of a level, which is exact up to three.
+    return np.where(levels > 0, (np.ceil(BASE ** (levels - 1.0)) + np.ceil(BASE ** levels) - 1) / 2, 0)
 
 
 def _tokens(text: Column) -> Column:
     return F.concat(F.transform(split_words(text, WHITE), lambda word: F.xxhash64(word)), F.array(F.lit(END).cast("long")))
 
 
-def _count_batches(documents: DataFrame, text_col: str) -> DataFrame:
-    """Words and pairs with their counts in each batch of texts; pairs keep their first word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(0)
-            words = column.flatten().to_numpy()
-            single, n = np.unique(words, return_counts=True)
-            inner = np.ones(len(words), bool)
-            inner[np.cumsum(column.value_lengths().to_numpy()) - 1] = False
-            at = np.flatnonzero(inner)
-            pairs, where, m = np.unique(_pair(words[at], words[at + 1]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((single, pairs))), pa.array(np.repeat([1, 2], (len(single), len(pairs))).astype("int8")),
-                pa.array(np.concatenate((single, words[at][where]))), pa.array(np.concatenate((n, m)))],
-                names=["key", "size", "first", "n"])
-
-    return documents.select(_tokens(F.col(text_col)).alias("words")).mapInArrow(
-        count, "key long, size byte, first long, n long")
-
-
-def _level(count: Column, cutoff: float) -> Column:
-    return (F.floor(F.log(count / F.lit(cutoff)) / F.lit(float(np.log(BASE))) + 1e-9) + 1).cast("long")
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``BLOCK_TOKENS`` tokens in their last column, or with one longer text."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            held = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, held + BLOCK_TOKENS, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
-def _build_bits(entries: DataFrame) -> np.ndarray:
-    """The filter, filled slice by slice on the executors. ``entries``: key, level."""
-    total = entries.agg(F.sum("level")).first()[0] or 0
-    number = max(1, -(-total * BITS // SLICE))
+def _inner(lengths: np.ndarray) -> np.ndarray:
+    """The places of all tokens that another one of their text follows."""
+    follows = np.ones(int(lengths.sum()), bool)
+    follows[np.cumsum(lengths) - 1] = False
+    return np.flatnonzero(follows)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(slice=_slices(batch["key"].to_numpy(), number))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SLICE, bool)
-        level = group["level"].to_numpy()
-        keys = np.repeat(group["key"].to_numpy(), level)
-        each = np.arange(len(keys)) - np.repeat(np.cumsum(level) - level, level)
-        for probe in range(PROBES):
-            bits[_places(keys, each, probe)] = True
-        return pd.DataFrame({"slice": group["slice"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
 
-    filled = (entries.mapInPandas(place, "key long, level long, slice long")
-              .groupBy("slice").applyInPandas(fill, "slice long, bits binary").collect())
-    rows = np.zeros((number, SLICE // 8), np.uint8)
-    for row in filled:
-        rows[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return rows
 
+def train(documents: DataFrame, text_col: str = "text") -> Model:
+    """Count all words and pairs of ``documents``.
 
-def train(documents: DataFrame, text_col: str = "text", share: float = 2.0 ** -22) -> Model:
-    """Count all of ``documents`` and build the filter from words and pairs of at least ``share`` of the tokens.
-
-    At most ``2 / share`` n-grams reach the filter. A NULL or empty text holds
-    the closing token only; an empty table gives a model of no tokens.
+    A NULL or empty text holds the closing token only; an empty table gives a
+    model of no tokens.
     """
-    spark = documents.sparkSession
-    place = f"{shared_dir(spark)}/language-model-{uuid.uuid4().hex}"
-    _count_batches(documents, text_col).groupBy("size", "key").agg(
-        F.sum("n").alias("n"), F.min("first").alias("first")).filter("size = 1 OR n > 1").write.partitionBy("size").parquet(place)
-    stored = spark.read.schema("key long, n long, first long, size byte").parquet(place)
-    words = stored.filter("size = 1").select("key", "n")
-    size = words.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    tokens, distinct = size["n"] or 0, size["v"]
-    cutoff = max(2.0, share * tokens)
-    # No more than 1 / share words can be this frequent.
-    frequent = words.filter(F.col("n") >= cutoff)
-    known = frequent.toPandas().sort_values("key")
-    pairs = stored.filter((F.col("size") == 2) & (F.col("n") >= cutoff))
-    taken = pairs.groupBy("first").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-
-    def rest_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(key=_rest(batch["key"].to_numpy()))
+    size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    number = max(1, -(-size // BUCKET_BYTES))
 
-    # The share left, on a scale of its own: level 1 is nearly all, each further level a tenth less.
-    left = taken.join(frequent, taken["first"] == frequent["key"]).select(
-        "key", F.round(-F.log(F.greatest(1 - F.col("taken") / F.col("n"), F.lit(0.001))) / F.lit(float(np.log(1.1))))
-        .cast("long").alias("level")).filter("level > 0")
-    entries = pairs.select("key", _level(F.col("n"), cutoff).alias("level")).unionByName(
-        left.mapInPandas(rest_keys, "key long, level long"))
-    bits = _build_bits(entries)
-    context = spark.sparkContext
-    return Model(words, tokens, distinct, cutoff,
-                 context.broadcast((known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64))), context.broadcast(bits))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches):
+            words = block.column(0).flatten().to_numpy()
+            at = _inner(block.column(0).value_lengths().to_numpy())
+            for kind, keys in ((WORD, words), (PAIR, _pair(words[at], words[at + 1]))):
+                distinct, times = np.unique(keys, return_counts=True)
+                order, buckets, starts = _dealt(distinct, number)
+                keys, times = _packed(kind, distinct[order]), times[order].astype(np.uint32)
+                parts = list(zip(starts[:-1].tolist(), starts[1:].tolist()))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(buckets), pa.array(np.full(len(buckets), kind, np.int8)), pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+                    pa.array([times[a:b].tobytes() for a, b in parts], pa.binary())], names=["bucket", "kind", "keys", "times"])
+
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
+        found = {}
+        for kind, dtype in ((WORD, np.int64), (PAIR, np.uint32)):
+            rows = group[group["kind"] == kind]
+            found[kind] = _sum_by_key([np.zeros(0, dtype), *[np.frombuffer(k, dtype) for k in rows["keys"]]],
+                                      [np.zeros(0, np.uint32), *[np.frombuffer(t, np.uint32) for t in rows["times"]]])
+        words, counts = found[WORD]
+        return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "words": [words.tobytes()], "counts": [counts.tobytes()],
+                             "pairs": [fill_filter(*found[PAIR]).tobytes()], "n_tokens": [counts.sum()], "n_words": [len(words)]})
+
+    counted = documents.select(_tokens(F.col(text_col)).alias("words")).mapInArrow(count, "bucket int, kind byte, keys binary, times binary")
+    buckets = stored(counted.groupBy("bucket").applyInPandas(
+        fill, "bucket int, words binary, counts binary, pairs binary, n_tokens long, n_words long"), "language-model")
+    total = buckets.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    return Model(buckets, number, total[0] or 0, total[1] or 0)
+
+
+def _keys_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs, the places of their second words, and which pair stands at each."""
+    at = _inner(lengths)
+    pairs, back = np.unique(tokens[at].astype(np.int64) * len(words) + tokens[at + 1], return_inverse=True)
+    return _pair(words[pairs // max(len(words), 1)], words[pairs % max(len(words), 1)]), at + 1, back
+
+
+def _look_up(asked: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
+    """Counts of the words and pairs that blocks ask one bucket for."""
+    found = []
+    if len(bucket):
+        words, counts = (np.frombuffer(bucket[c].iloc[0], np.int64) for c in ("words", "counts"))
+        filled = np.frombuffer(bucket["pairs"].iloc[0], np.uint8)
+    for kind, keys in zip(asked["kind"], asked["keys"]):
+        wanted = np.frombuffer(keys, np.int64 if kind == WORD else np.uint32)
+        if not len(bucket) or kind == WORD and not len(words):
+            answer = np.zeros(len(wanted))
+        elif kind == PAIR:
+            answer = probe_counts(filled, wanted)
+        else:
+            at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+            answer = np.where(words[at] == wanted, counts[at], 0)
+        found.append(answer.astype(np.float64 if kind == WORD else np.float32).tobytes())
+    return asked[["block", "bucket", "kind"]].assign(keys=found)
 
 
 def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts, one row per row of ``documents``.
 
-    Columns: the id, ``text_hash``, ``n_tokens`` (with the closing one),
-    ``n_known`` (tokens seen in training), ``base_score`` (single words only)
-    and ``score`` (the model). Repeated rows each keep their row.
+    Columns: the id, ``n_tokens`` (with the closing one), ``n_known`` (tokens
+    seen in training), ``base_score`` (single words only) and ``score`` (the
+    model). Repeated rows each keep their row.
     """
-    frequent, bits, cutoff = model.frequent, model.bits, model.cutoff
-    total = model.tokens + model.words + 1
+    number, total = model.number, model.tokens + model.words + 1
+    id_field = StructField("id", documents.schema[id_col].dataType)
+    text = StructType([id_field, *StructType.fromDDL("length int")])
+    blocks_schema = StructType([StructField("texts", ArrayType(text)), *StructType.fromDDL("words array<long>, tokens array<int>")])
+    as_arrow = to_arrow_schema(blocks_schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = frequent.value
+        for block in _in_blocks(batches):
+            words, tokens = np.unique(block.column(1).flatten().to_numpy(), return_inverse=True)
+            texts = pa.StructArray.from_arrays([block.column(0), block.column(1).value_lengths().cast(pa.int32())], names=["id", "length"])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c).cast(field.type) for c, field in zip(
+                (texts, pa.array(words), pa.array(tokens.astype(np.int32))), as_arrow)], names=blocks_schema.names)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                lengths, words, tokens = (batch.column(c).slice(i, 1).flatten().to_numpy() for c in (1, 2, 3))
+                for kind, keys in ((WORD, words), (PAIR, _keys_of(words, tokens, lengths)[0])):
+                    order, buckets, starts = _dealt(keys, number)
+                    packed = _packed(kind, keys[order])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(buckets), batch.column(0)[i].as_py())), pa.array(buckets), pa.array(np.full(len(buckets), kind, np.int8)),
+                        pa.array([packed[a:b].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())], pa.binary())],
+                        names=["block", "bucket", "kind", "keys"])
+
+    def answered(answers: list[dict], kind: int, keys: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(keys))
+        parts = sorted((a["bucket"], a["keys"]) for a in answers if a["kind"] == kind)
+        counts[_dealt(keys, number)[0]] = np.frombuffer(b"".join(part for _, part in parts), np.float64 if kind == WORD else np.float32)
+        return counts
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
-            lengths = lists.value_lengths().to_numpy()
-            words, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
-            distinct, back = np.unique(words, return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
-            count = np.where(keys[at] == distinct, counts[at], 0) if len(keys) else np.zeros(len(distinct), np.int64)
-            left = 1.1 ** -probe_levels(bits.value, _rest(distinct)).astype(float)
-            left[count == 0] = 1.0
-            count = count[back]
-            # Lift of the pairs model over single words; 0 after a word that isn't frequent.
-            lift = np.zeros(len(words))
-            second = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-            lift[second] = left[back[second - 1]]
-            both = second[(count[second] > 0) & (count[second - 1] > 0)]
-            pairs, where = np.unique(_pair(words[both - 1], words[both]), return_inverse=True)
-            level = probe_levels(bits.value, pairs)[where]
-            seen = np.minimum(cutoff * BASE ** (level - 0.5), np.minimum(count[both], count[both - 1]))
-            lift[both] += np.where(level > 0, np.maximum(seen - DISCOUNT, 0) / count[both - 1] * total / (count[both] + 1), 0)
-            lift[lift == 0] = 1.0
-            # One row per text with the sums over frequent words, and one for each of its other words.
-            rows, known = len(lengths), count > 0
-            base = np.bincount(owner[known], np.log10((count[known] + 1) / total), rows)
-            above = np.bincount(owner, np.log10(lift), rows)
-            rare, times = np.unique(np.stack((owner[~known], back[~known])), axis=1, return_counts=True) if (~known).any() \
-                else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
-            who = np.concatenate((np.arange(rows), rare[0]))
-            main = np.arange(len(who)) < rows
-            pad = np.zeros(len(times))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(1).take(pa.array(who)), batch.column(2).take(pa.array(who)),
-                pa.array(np.concatenate((np.zeros(rows, np.int64), distinct[rare[1]])), mask=main),
-                pa.array(np.concatenate((lengths.astype(np.int64), times))),
-                pa.array(np.concatenate((np.bincount(owner[known], minlength=rows), pad.astype(np.int64)))),
-                pa.array(np.concatenate((base, pad))), pa.array(np.concatenate((above, pad)))],
-                names=["id", "text_hash", "word", "n", "known", "base", "above"])
-
-    ids = documents.schema[id_col].dataType.simpleString()
-    parts = documents.select(_tokens(F.col(text_col)).alias("words"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).mapInArrow(
-        read, f"id {ids}, text_hash long, word long, n long, known long, base double, above double")
-    counts = model.counts.filter(F.col("n") < cutoff).select(F.col("key").alias("at"), F.col("n").alias("count"))
-    # A text's own row joins by its hash, so that these rows don't meet in one task.
-    joined = parts.join(counts, F.coalesce("word", "text_hash") == F.col("at"), "left")
-    own = F.col("word").isNull()
-    sums = joined.groupBy("id", "text_hash").agg(
-        F.count(F.when(own, 1)).alias("copies"), F.sum(F.when(own, F.col("n"))).alias("n"),
-        F.sum(F.when(own, F.col("known")).otherwise(F.when(F.col("count") > 0, F.col("n")).otherwise(0))).alias("known"),
-        F.sum(F.when(own, F.col("base")).otherwise(
-            F.col("n") * F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total))))).alias("base"),
-        F.sum("above").alias("above"))
-    each = sums.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    share = F.col("copies")
-    return each.select(
-        F.col("id").alias(id_col), "text_hash", (F.col("n") / share).cast("long").alias("n_tokens"),
-        (F.col("known") / share).cast("long").alias("n_known"), (F.col("base") / share).alias("base_score"),
-        ((F.col("base") + F.col("above")) / share).alias("score"))
+            for i in range(batch.num_rows):
+                texts, words, tokens = (batch.column(c).slice(i, 1).flatten() for c in (0, 1, 2))
+                ids, lengths = texts.flatten()
+                lengths, words, tokens = lengths.to_numpy(), words.to_numpy(), tokens.to_numpy()
+                answers = batch.column(3)[i].as_py()
+                pairs, second, which = _keys_of(words, tokens, lengths)
+                count = answered(answers, WORD, words)[tokens]
+                alone = (count + 1) / total
+                seen = np.minimum(answered(answers, PAIR, pairs)[which], np.minimum(count[second], count[second - 1]))
+                after = alone.copy()
+                after[second] = (seen + PRIOR * alone[second]) / (count[second - 1] + PRIOR)
+                owner = np.repeat(np.arange(len(lengths)), lengths)
+                sums = [np.bincount(owner, values, len(lengths)) for values in (count > 0, np.log10(alone), np.log10(after))]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(lengths.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                                 names=[id_col, "n_tokens", "n_known", "base_score", "score"])
+
+    tokens = documents.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
+    blocks = stored(tokens.mapInArrow(read, blocks_schema).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    asked = blocks.select("block", "texts.length", "words", "tokens").mapInArrow(ask, ASKED)
+    answers = asked.groupBy("bucket").cogroup(model.buckets.groupBy("bucket")).applyInPandas(_look_up, ASKED)
+    of_block = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "kind", "keys")).alias("answers"))
+    result = StructType([StructField(id_col, id_field.dataType), *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    return blocks.join(of_block, "block").select("texts", "words", "tokens", "answers").mapInArrow(add_up, result)
