@@ -18,6 +18,7 @@ With the count c and the number of training tokens N and of distinct ones V::
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pricelens.llm.components import stored
 from pricelens.llm.text import WHITE, split_words
+from pricelens.session import shared_dir
 
 END = -1  # the token that closes a text
 BASE = 1.5  # ratio of neighbouring count levels
@@ -39,6 +41,7 @@ PRIOR = 100.0
 BUCKET_BYTES = 4_000_000  # of training text for each bucket
 BLOCK_TOKENS = 1_000_000
 WORD, PAIR = 1, 2
+ANSWER = {WORD: np.int64, PAIR: np.uint8}
 ASKED = "block long, bucket int, kind byte, keys binary"
 
 
@@ -85,10 +88,10 @@ def _places(keys: np.ndarray, levels: np.ndarray | int, probe: int, bits: int) -
     return ((seed + np.uint64(probe) * (seed >> np.uint64(32) | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
 
 
-def fill_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def fill_filter(keys: np.ndarray, counts: np.ndarray, width: int = BITS) -> np.ndarray:
     """A filter, as bytes, with each key once for every level up to that of its count."""
     levels = (np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64) + 1
-    bits = np.zeros(-(-max(int(levels.sum()) * BITS, 64) // 8) * 8, bool)
+    bits = np.zeros(-(-max(int(levels.sum()) * width, 64) // 8) * 8, bool)
     for level in range(int(levels.max(initial=0))):
         entered = keys[levels > level]
         for probe in range(PROBES):
@@ -96,15 +99,19 @@ def fill_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def probe_counts(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count that each key's level stands for; 0 if absent."""
+def probe_levels(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key in a filter; 0 if absent."""
     levels, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
     while len(active):
         for probe in range(PROBES):
             at = _places(keys[active], levels[active], probe, 8 * len(filled))
             active = active[filled[at >> 3] >> (at & 7) & 1 > 0]
         levels[active] += 1
-    # The middle of the whole numbers of a level, which is exact up to three.
+    return levels.astype(np.uint8)
+
+
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The middle of the whole numbers that share a level, which is exact up to three."""
     return np.where(levels > 0, (np.ceil(BASE ** (levels - 1.0)) + np.ceil(BASE ** levels) - 1) / 2, 0)
 
 
@@ -136,8 +143,8 @@ def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
     return distinct, np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def train(documents: DataFrame, text_col: str = "text") -> Model:
-    """Count all words and pairs of ``documents``.
+def train(documents: DataFrame, text_col: str = "text", width: int = BITS) -> Model:
+    """Count all words and pairs of ``documents``; filters get ``width`` bits for each entry.
 
     A NULL or empty text holds the closing token only; an empty table gives a
     model of no tokens.
@@ -166,7 +173,7 @@ def train(documents: DataFrame, text_col: str = "text") -> Model:
                                       [np.zeros(0, np.uint32), *[np.frombuffer(t, np.uint32) for t in rows["times"]]])
         words, counts = found[WORD]
         return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "words": [words.tobytes()], "counts": [counts.tobytes()],
-                             "pairs": [fill_filter(*found[PAIR]).tobytes()], "n_tokens": [counts.sum()], "n_words": [len(words)]})
+                             "pairs": [fill_filter(*found[PAIR], width).tobytes()], "n_tokens": [counts.sum()], "n_words": [len(words)]})
 
     counted = documents.select(_tokens(F.col(text_col)).alias("words")).mapInArrow(count, "bucket int, kind byte, keys binary, times binary")
     buckets = stored(counted.groupBy("bucket").applyInPandas(
@@ -175,6 +182,18 @@ def train(documents: DataFrame, text_col: str = "text") -> Model:
     return Model(buckets, number, total[0] or 0, total[1] or 0)
 
 
+def _stored_by_block(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with a number each, written in as many buckets of it as a shuffle has partitions.
+
+    They are then joined with their answers without being shuffled themselves.
+    """
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block").sortBy("block")
+     .option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name))
+    return spark.table(name)
+
+
 def _keys_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct pairs, the places of their second words, and which pair stands at each."""
     at = _inner(lengths)
@@ -183,7 +202,7 @@ def _keys_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tupl
 
 
 def _look_up(asked: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the words and pairs that blocks ask one bucket for."""
+    """Counts of the words and levels of the pairs that blocks ask one bucket for."""
     found = []
     if len(bucket):
         words, counts = (np.frombuffer(bucket[c].iloc[0], np.int64) for c in ("words", "counts"))
@@ -191,13 +210,13 @@ def _look_up(asked: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
     for kind, keys in zip(asked["kind"], asked["keys"]):
         wanted = np.frombuffer(keys, np.int64 if kind == WORD else np.uint32)
         if not len(bucket) or kind == WORD and not len(words):
-            answer = np.zeros(len(wanted))
+            answer = np.zeros(len(wanted), np.int64)
         elif kind == PAIR:
-            answer = probe_counts(filled, wanted)
+            answer = probe_levels(filled, wanted)
         else:
             at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
             answer = np.where(words[at] == wanted, counts[at], 0)
-        found.append(answer.astype(np.float64 if kind == WORD else np.float32).tobytes())
+        found.append(answer.astype(ANSWER[kind]).tobytes())
     return asked[["block", "bucket", "kind"]].assign(keys=found)
 
 
@@ -234,10 +253,10 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                         names=["block", "bucket", "kind", "keys"])
 
     def answered(answers: list[dict], kind: int, keys: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(keys))
+        found = np.zeros(len(keys), ANSWER[kind])
         parts = sorted((a["bucket"], a["keys"]) for a in answers if a["kind"] == kind)
-        counts[_dealt(keys, number)[0]] = np.frombuffer(b"".join(part for _, part in parts), np.float64 if kind == WORD else np.float32)
-        return counts
+        found[_dealt(keys, number)[0]] = np.frombuffer(b"".join(part for _, part in parts), ANSWER[kind])
+        return found
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +268,7 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                 pairs, second, which = _keys_of(words, tokens, lengths)
                 count = answered(answers, WORD, words)[tokens]
                 alone = (count + 1) / total
-                seen = np.minimum(answered(answers, PAIR, pairs)[which], np.minimum(count[second], count[second - 1]))
+                seen = np.minimum(count_of(answered(answers, PAIR, pairs).astype(float))[which], np.minimum(count[second], count[second - 1]))
                 after = alone.copy()
                 after[second] = (seen + PRIOR * alone[second]) / (count[second - 1] + PRIOR)
                 owner = np.repeat(np.arange(len(lengths)), lengths)
@@ -258,7 +277,7 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                                                  names=[id_col, "n_tokens", "n_known", "base_score", "score"])
 
     tokens = documents.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
-    blocks = stored(tokens.mapInArrow(read, blocks_schema).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    blocks = _stored_by_block(tokens.mapInArrow(read, blocks_schema))
     asked = blocks.select("block", "texts.length", "words", "tokens").mapInArrow(ask, ASKED)
     answers = asked.groupBy("bucket").cogroup(model.buckets.groupBy("bucket")).applyInPandas(_look_up, ASKED)
     of_block = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "kind", "keys")).alias("answers"))

@@ -148,10 +148,9 @@ def test_language_model_counts_exactly_and_prefers_known_text(spark):
     assert language_model.score(rows, language_model.train(train.limit(0))).count() == len(asked) + 1
 
 
-@pytest.mark.parametrize("bucket_bytes, block_tokens", [(4_000_000, 1_000_000), (900, 40)])
-def test_language_model_keeps_every_pair_whatever_the_size(spark, monkeypatch, bucket_bytes, block_tokens):
+@pytest.mark.parametrize("bucket_bytes", [4_000_000, 900])
+def test_language_model_keeps_every_pair_whatever_the_size(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
-    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
     random.seed(6)
     texts = [" ".join(f"w{int(random.paretovariate(0.7)) % 300}" for _ in range(random.randrange(60))) for _ in range(150)]
     table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
@@ -167,14 +166,12 @@ def test_language_model_keeps_every_pair_whatever_the_size(spark, monkeypatch, b
         level = next(level for level in range(99) if n < 1.5 ** (level + 1)) if n else 0
         return (math.ceil(1.5 ** level) + math.ceil(1.5 ** (level + 1)) - 1) / 2 if n else 0
 
-    off = 0
-    for row in language_model.score(table, language_model.train(table)).collect():
+    # Filters so wide that no probe is wrong by chance.
+    for row in language_model.score(table, language_model.train(table, width=80)).collect():
         tokens = [*texts[row.doc_id].split(), None]
         alone = [(words[w] + 1) / total for w in tokens]
         score = math.log10(alone[0])
         for i in range(1, len(tokens)):
             seen = min(counted(pairs[tokens[i - 1], tokens[i]]), words[tokens[i]], words[tokens[i - 1]])
             score += math.log10((seen + language_model.PRIOR * alone[i]) / (words[tokens[i - 1]] + language_model.PRIOR))
-        off += row.score != pytest.approx(score, abs=1e-6)
-    # A filter may take a pair for a slightly more frequent one now and then.
-    assert off < 30
+        assert row.score == pytest.approx(score)
