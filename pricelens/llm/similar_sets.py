@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import components, stored
-from pricelens.llm.text import WHITE, split_words
+from pricelens.llm.text import WHITE, split_words, unused_name
 
 SHINGLE = 5
 SPARE = 1.2  # segments for each one that must exist
@@ -108,7 +108,7 @@ def _find_segments(words: DataFrame, size: int) -> DataFrame:
             sizes = np.bincount(owner, minlength=len(ids))
             whole = np.zeros(len(ids), np.uint64)
             np.add.at(whole, owner, _mix(value))
-            yield _rows(ids, signature=whole.view(np.int64), spare=np.zeros(len(ids), int), n=sizes)
+            yield _rows(ids, lower=False, signature=whole.view(np.int64), spare=np.zeros(len(ids), int), n=sizes)
             # Equal sets of a batch look up their segments once, under the smallest id: later steps keep that one.
             by_id = np.argsort(ids, kind="stable")
             _, first = np.unique(whole[by_id], return_index=True)
@@ -119,21 +119,21 @@ def _find_segments(words: DataFrame, size: int) -> DataFrame:
                 signature, text, spare = _segments(value, owner, np.where(chosen, sizes, 0), lower)
                 for i in range(0, len(text), 500_000):
                     part = slice(i, i + 500_000)
-                    yield _rows(ids[text[part]] * 2 + lower, signature=signature[part], spare=spare[part], n=None)
+                    yield _rows(ids[text[part]], lower=lower, signature=signature[part], spare=spare[part], n=None)
 
-    return words.filter("id IS NOT NULL").mapInArrow(find, "id long, signature long, spare int, n int")
+    return words.filter("id IS NOT NULL").mapInArrow(find, "id long, lower boolean, signature long, spare int, n int")
 
 
-def _rows(ids: np.ndarray, signature: np.ndarray, spare: np.ndarray, n: np.ndarray | None) -> pa.RecordBatch:
+def _rows(ids: np.ndarray, lower: bool, signature: np.ndarray, spare: np.ndarray, n: np.ndarray | None) -> pa.RecordBatch:
     size = pa.nulls(len(ids), pa.int32()) if n is None else pa.array(n.astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(signature), pa.array(spare.astype(np.int32)), size],
-                                      names=["id", "signature", "spare", "n"])
+    columns = [pa.array(ids.astype(np.int64)), pa.array(np.full(len(ids), lower)), pa.array(signature), pa.array(spare.astype(np.int32)), size]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "lower", "signature", "spare", "n"])
 
 
 def _looked_up(marks: DataFrame, extra: DataFrame) -> DataFrame:
     """The rarest segments by which each set can be found: id, signature. ``extra`` are further copies of other sets."""
     shared = marks.filter("n IS NULL").select(
-        F.floor(F.col("id") / 2).alias("doc"), (F.col("id") % 2).alias("lower"), "signature", "spare", "held")
+        F.col("id").alias("doc"), "lower", "signature", "spare", "held")
     single = shared.join(extra, shared["doc"] == extra["id"], "left_anti")
     own = Window.partitionBy("doc", "lower")
     ranked = single.select("*", F.count("*").over(own).alias("shared"),
@@ -207,6 +207,7 @@ def _sets(words: DataFrame) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with only the smallest id of each group of similar ones; rows with a NULL id stay."""
+    other = unused_name(documents, "other")
     others = similar_documents(documents, id_col, text_col).filter(F.col("component_id") != F.col(id_col)).select(
-        F.col(id_col).alias("__id")).distinct()
-    return documents.join(others, documents[id_col].cast("long") == F.col("__id"), "left_anti")
+        F.col(id_col).alias(other)).distinct()
+    return documents.join(others, documents[id_col].cast("long") == F.col(other), "left_anti")

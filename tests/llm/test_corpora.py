@@ -52,6 +52,16 @@ def test_copies_keep_their_links_whatever_the_order_of_rows(spark):
     assert {r.doc_id for r in similar_sets.keep_one_of_each(documents).collect()} == {3, 8}
 
 
+def test_similar_documents_with_hashed_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, large = 2 ** 60 + 1, 2 ** 62 + 7
+    texts = {first: words, first + 2: words[:58], large: [*words[:57], "end"], large + 1: ["alone"] * 9, -5: words[2:]}
+    documents = spark.createDataFrame([(i, " ".join(text), "x") for i, text in texts.items()], "doc_id long, text string, other string")
+    got = {r.doc_id: r.component_id for r in similar_sets.similar_documents(documents).collect()}
+    assert got == {first: -5, first + 2: -5, large: -5, large + 1: large + 1, -5: -5}
+    assert {r.doc_id for r in similar_sets.keep_one_of_each(documents).collect()} == {-5, large + 1}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(90, 80)], "a long, b long"))
     assert {(r.node, r.component) for r in components(chain).collect()} == {(i, 1) for i in range(1, 61)} | {(90, 80), (80, 80)}
