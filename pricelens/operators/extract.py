@@ -114,10 +114,15 @@ def _grid_item(item, origin, page_url):
                 url=_absolute(link.attrs.get("href") if link else None, origin, page_url))
 
 
+def _no_constant(name: str) -> None:
+    """JSON has no NaN or infinity, which Python's parser would take."""
+    raise ValueError(name)
+
+
 def _offer_text(text: str) -> str | None:
     """``text`` if it is a JSON object with a non-empty string as its name."""
     try:
-        offer = json.loads(text)
+        offer = json.loads(text, parse_constant=_no_constant)
     except ValueError:
         return None
     return text if isinstance(offer, dict) and isinstance(offer.get("name"), str) and offer["name"] else None

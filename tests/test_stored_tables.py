@@ -82,7 +82,7 @@ def test_csv_tells_empty_from_null_and_has_a_header_without_rows(spark):
     assert [r.value.strip() for r in spark.read.text(path).collect()] == ['"name","price"']
 
 
-@pytest.mark.parametrize("text", ['{"name":123}', "{'name':'x'}", '{"name":"x"} junk', '{"name":""}', "[]", ""])
+@pytest.mark.parametrize("text", ['{"name":123}', "{'name':'x'}", '{"name":"x"} junk', '{"name":""}', '{"name":"x","offers":{"price":NaN}}', "[]", ""])
 def test_offers_are_strict_json_with_a_name(text):
     assert _offer_text(text) is None
     assert _offer_text('{"name":"x"}') == '{"name":"x"}'
