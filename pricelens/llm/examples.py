@@ -6,6 +6,8 @@ values are digests in the forms that keys, checksums and file names have.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,41 +32,53 @@ def url_examples(pages: DataFrame, url_col: str = "url", rows: int = 10_000) ->
     return sample.select("url", url_host(F.col("url")).rlike(UNWANTED).cast("int").alias("unwanted")).unionByName(made)
 
 
-def _one_of(number: Column, *choices: Column | str) -> Column:
-    return F.element_at(F.array(*[F.lit(c) if isinstance(c, str) else c for c in choices]), (F.pmod(number, F.lit(len(choices))) + 1).cast("int"))
-
-
 def secret_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
-                    rows: int = 4_000) -> DataFrame:
-    """Labelled findings (candidate, before, path, secret) in the words of up to ``rows`` documents.
+                    rows: int = 2_000) -> DataFrame:
+    """Labelled findings (candidate, before, after, path, secret) in the words of up to ``rows`` documents.
 
-    Each document gives a long and a short secret and as many other values, as far as a search of the text finds them.
+    Each document gives four secrets and six other values, as far as a search of the text finds them.
     """
     words = F.regexp_replace(F.substring(F.coalesce(text_col, F.lit("")), 1, 40), "[0-9]", "")
     some = documents.select(F.col(path_col).cast("string").alias("path"), words.alias("words"), F.xxhash64(id_col, text_col).alias("n")).orderBy(
         "n").limit(rows)
+    draws = count()
+
+    def one_of(*choices: Column | str) -> Column:
+        """One of the choices, drawn anew for each document and call."""
+        number = F.pmod(F.xxhash64("n", F.lit(next(draws))), F.lit(len(choices))) + 1
+        return F.element_at(F.array(*[F.lit(c) if isinstance(c, str) else c for c in choices]), number.cast("int"))
+
     seed = F.col("n").cast("string").cast("binary")
-    hexadecimal, mixed = F.sha1(seed), F.translate(F.base64(F.unhex(F.sha2(seed, 256))), "=", "")
-    kind = F.shiftrightunsigned(F.col("n"), 8)
-    secret = _one_of(kind, hexadecimal, F.md5(seed), mixed, F.concat(F.lit("AKIA"), F.upper(F.substring(hexadecimal, 1, 16))),
-                     F.concat(F.lit("ghp_"), F.substring(F.translate(mixed, "+/", "ab"), 1, 36)), F.upper(hexadecimal), hexadecimal)
-    secret_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), ' token = "', ' api_key: "', ' secret="', " password=", " Authorization: Bearer ",
-                          ' TOKEN = "', ' access_key = "', " auth_token: ", " API_KEY=", "?access_token=")
-    number = F.conv(F.substring(hexadecimal, 1, 12), 16, 10)
-    other = _one_of(kind, hexadecimal, F.md5(seed), F.concat(F.lit("IMG_"), number, F.lit(".jpeg")), F.concat(F.lit("www.example"), number, F.lit(".com/index.html")),
-                    F.concat(F.lit("report-"), number, F.lit("-version-2")), F.concat(F.lit("your_token_here_"), F.substring(number, 1, 3)),
-                    F.regexp_replace(F.md5(seed), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))
-    other_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " ", " commit ", " sha1 ", " md5: ", " see ", ' id="', " (", " checksum ", " file=", "?page=")
-    # Short passwords, and the plain words that follow the same names in prose.
+    digest, mixed = F.sha1(seed), F.translate(F.base64(F.unhex(F.sha2(seed, 256))), "=", "")
+    plain, number = F.translate(mixed, "+/", "ab"), F.conv(F.substring(digest, 1, 12), 16, 10)
     letters = F.translate(mixed, "+/0123456789", "abQxRyTzKwPv")
     word = F.regexp_extract("words", r"\pL{4,}", 0)
-    word = _one_of(F.shiftrightunsigned(F.col("n"), 32), F.when(word == "", "none").otherwise(word), "optional", "mandatory", "Administration", "username", "field")
-    short = _one_of(kind, F.substring(mixed, 1, 8), F.substring(mixed, 1, 12), F.substring(letters, 1, 10), F.concat(F.substring(mixed, 1, 5), F.lit("!"), F.substring(
-        mixed, 6, 4)), F.concat(F.lower(word), F.substring(number, 1, 3)), F.substring(hexadecimal, 1, 10))
-    short_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " password=", ' password = "', " pwd: ", " API_KEY=", "?access_token=", " secret: '")
-    word_lead = _one_of(F.shiftrightunsigned(F.col("n"), 20), " password: ", " token: ", " the secret: ", " password=", " credentials: ")
+    word = F.when(word == "", "none").otherwise(word)
+    some_number = one_of(*[F.substring(number, 1, size) for size in (4, 5, 6, 7)])
+    password = one_of(F.substring(mixed, 1, 8), F.substring(mixed, 1, 12), F.substring(letters, 1, 10), F.concat(
+        F.substring(plain, 1, 5), F.lit("!"), F.substring(plain, 6, 4)), F.concat(F.lower(word), F.substring(number, 1, 3)), F.substring(digest, 1, 10))
+    named = one_of(' token = "', ' api_key: "', ' secret="', " password=", " Authorization: Bearer ", ' TOKEN = "', ' access_key = "',
+                   " auth_token: ", " API_KEY=", "?access_token=")
+    anywhere = one_of(" ", " use ", " (", ' "', " export SERVICE=", " key ", " it is: ", " KEY=", "\n", " with ")
+    examples = (
+        (one_of(digest, F.md5(seed), mixed, F.upper(digest), digest), named, " ", 1),
+        (F.concat(one_of("ghp_", "gho_", "AKIA", "sk-", "sk_live_", "xoxb-", "glpat-", "hf_", "npm_"), F.substring(plain, 1, 36)), anywhere, " ", 1),
+        (password, one_of(" password=", ' password = "', " pwd: ", " API_KEY=", "?access_token=", " secret: '"), " ", 1),
+        (password, one_of(" postgres://app:", " https://admin:", " mysql://root:", " redis://:", " amqp://worker:"), "@db.example/main", 1),
+        (one_of(digest, F.md5(seed), F.concat(F.lit("IMG_"), number, F.lit(".jpeg")), F.concat(F.lit("www.example"), number, F.lit(".com/index.html")),
+                F.concat(F.lit("report-"), number, F.lit("-version-2")), F.regexp_replace(F.md5(seed), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")),
+         one_of(" ", " commit ", " sha1 ", " md5: ", " see ", ' id="', " (", " checksum ", " file=", "?page=", " COMMIT="), " ", 0),
+        (F.concat(F.lit("your_token_here_"), F.substring(number, 1, 3)), named, " ", 0),
+        (one_of(word, word, "optional", "mandatory", "Administration", "username", "field", "required"),
+         one_of(" password: ", " token: ", " the secret: ", " password=", " credentials: "), " ", 0),
+        (some_number, one_of(" tokens: ", " max_tokens=", ' "max_tokens": ', " n_secrets = ", " token_count: ", " api_key_length=", " token_id: ",
+                             " passwords: ", " total_tokens = ", " API keys: "), one_of(" ", ",", "\n", " per document"), 0),
+        (F.concat(one_of("lexer", "self", "config", "request", "settings", "os", "parser", "session", "client", word), F.lit("."),
+                  one_of("next_token", "token", "environ", "get", "API_KEY", "headers", "pop", "read", "create_secret", "password")),
+         one_of(" token = ", " secret=", " password = ", " api_key=", " access_token: "), one_of("(", "()", '["', "\n", " ", ","), 0),
+        (one_of("password", "passwd", "secret", "example", "your_password", "token"), one_of(" https://user:", " postgres://name:", " ftp://you:"), "@host.example", 0))
     made = some.select("path", F.explode(F.array(*[
-        F.struct(value.alias("candidate"), F.concat("words", lead).alias("before"), F.lit(label).alias("secret"))
-        for value, lead, label in ((secret, secret_lead, 1), (other, other_lead, 0), (short, short_lead, 1), (word, word_lead, 0))])).alias("e"))
-    return made.select("e.candidate", "e.before", "path", "e.secret").filter(
-        F.array_contains(candidates(F.concat("before", "candidate", F.lit(" "))), F.col("candidate")))
+        F.struct(value.alias("candidate"), F.concat("words", lead).alias("before"), (F.lit(after) if isinstance(after, str) else after).alias("after"),
+                 F.lit(label).alias("secret")) for value, lead, after, label in examples])).alias("e"))
+    return made.select("e.candidate", "e.before", "e.after", "path", "e.secret").filter(
+        F.array_contains(candidates(F.concat("before", "candidate", "after")), F.col("candidate")))

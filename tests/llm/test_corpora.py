@@ -129,6 +129,22 @@ def test_a_secret_is_found_at_any_of_its_places(spark, secret_filter):
         1: text.replace(digest, "[secret]"), 2: text[:90]}
 
 
+def test_values_that_only_look_like_secrets_stay(spark, secret_filter):
+    key = "ghp_" + "a7Xk2Qz9Lm" * 3 + "b4Wd8R"  # made up, like the passwords here
+    harmless = ["Set tokens: 128000 per document", "call(model, max_tokens=4096, n=2)", "token = tokenizer.next_token()", "secret = vault.fetch(name)",
+                "The password: forgotten by everyone.", 'password = form["password"]', "total_tokens: 88120", "Write https://user:password@host.example for it."]
+    secret = [f"export GITHUB={key}", f"My key {key} is here", f"{key}", "postgres://shop:kX93vbQ2@db.example:5432/orders", "password=hV7qLw2x;"]
+    values = [key, key, key, "kX93vbQ2", "hV7qLw2x"]
+    texts = harmless + secret
+    rows = [(i, text, "src", None) for i, text in enumerate(texts)] + [(None, secret[4], None, None), (99, " ".join(secret * 300), "src", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, __id string")
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(documents, secret_filter).collect()}
+    assert [clean[i] for i in range(len(harmless))] == harmless
+    expected = [text.replace(value, "[secret]") for text, value in zip(secret, values)]
+    assert [clean[len(harmless) + i] for i in range(len(secret))] == expected
+    assert clean[None] == expected[4] and clean[99] == " ".join(expected * 300)
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
