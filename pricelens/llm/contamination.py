@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.text import NOT_ALPHANUMERIC, split_words
+from pricelens.llm.text import NOT_ALPHANUMERIC, split_words, unused_name
 
 WINDOW = 13
 # Windows of test items that one broadcast may hold (about 200 bytes each).
@@ -124,24 +124,29 @@ def _merge_spans(found: Column) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
-    """``documents`` without the contaminated ones; all other rows and columns stay as they are."""
+    """``documents`` without the contaminated ones; all other rows and columns stay as they are, whatever their names."""
+    key, digest = (unused_name(documents, name) for name in ("__id", "__hash"))
     found = (find_contamination(documents, benchmark, id_col, text_col, **options).filter("contaminated")
-             .select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash")).distinct())
-    return documents.join(found, documents[id_col].eqNullSafe(F.col("__id"))
-                          & (F.xxhash64(documents[text_col]) == F.col("__hash")), "left_anti")
+             .select(F.col(id_col).alias(key), F.col("text_hash").alias(digest)).distinct())
+    return documents.join(found, documents[f"`{id_col}`"].eqNullSafe(F.col(key))
+                          & (F.xxhash64(documents[f"`{text_col}`"]) == F.col(digest)), "left_anti")
 
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
-    """``documents`` with the test passages cut out of their texts, each with the separators before it."""
+    """``documents`` with the test passages cut out of their texts, each with the separators before it.
+
+    NULL texts stay NULL, repeated rows are all kept and cut, and other columns may have any name.
+    """
+    key, digest, spans = (unused_name(documents, name) for name in ("__id", "__hash", "__spans"))
     found = (find_contamination(documents, benchmark, id_col, text_col, **options).filter("n_hit > 0")
-             .select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
-             .dropDuplicates(["__id", "__hash"]))
-    joined = documents.join(found, documents[id_col].eqNullSafe(F.col("__id"))
-                            & (F.xxhash64(documents[text_col]) == F.col("__hash")), "left")
+             .select(F.col(id_col).alias(key), F.col("text_hash").alias(digest), F.col("spans").alias(spans))
+             .dropDuplicates([key, digest]))
+    joined = documents.join(found, documents[f"`{id_col}`"].eqNullSafe(F.col(key))
+                            & (F.xxhash64(documents[f"`{text_col}`"]) == F.col(digest)), "left")
     separator = NOT_ALPHANUMERIC.rstrip("+")
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(f"{separator}*[^{separator[1:]}+"), F.lit(0))
     rest = F.regexp_extract(F.col(text_col), f"{NOT_ALPHANUMERIC}$", 0)
-    kept = F.filter(pieces, lambda piece, i: ~F.exists("__spans", lambda s: (i >= s["first"]) & (i < s["after"])))
-    text = F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(F.concat(F.array_join(kept, ""), rest))
+    kept = F.filter(pieces, lambda piece, i: ~F.exists(spans, lambda s: (i >= s["first"]) & (i < s["after"])))
+    text = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(F.concat(F.array_join(kept, ""), rest))
     return joined.withColumn(text_col, text).select(*[F.col(f"`{c}`") for c in documents.columns])

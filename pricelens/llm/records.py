@@ -19,13 +19,14 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from typing import BinaryIO
 from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -82,32 +83,59 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array(end_id, self.kind).tobytes()
         self.seen: dict[str, bytes] = {}
+        self.closing = np.zeros(max(self.tokenizer.get_vocab_size(), end_id + 1), bool)  # tokens that end a word
+        self.closing[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word by itself."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return runs(np.fromiter(chain.from_iterable(ids), self.kind), np.fromiter(map(len, ids), np.int64, len(ids)))
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """The same for words of letters only: as one text, which is faster, cut after each token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        # The tokenizer may know fewer letters than Python, and cut a word at others.
+        return runs(ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_words(words)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids with the end id, ``kind.itemsize`` bytes each."""
         if len(self.seen) > REMEMBERED:
             # Words met first are mostly the frequent ones.
             self.seen = dict(islice(self.seen.items(), REMEMBERED // 2))
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*cut) - self.seen.keys()
+        cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        places = cut.flatten().dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.seen]
         # The tokenizer cuts off a closing comma or full stop and ignores case; so the words before them are encoded once.
         stems = {word: _stem(word) for word in new}
         words = list(({stem for stem, _ in stems.values()} | {",", ".", ""}) - self.seen.keys())
-        for first in range(0, len(words), 10_000):
-            part = words[first:first + 10_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.seen.update(zip(part, runs(np.fromiter(chain.from_iterable(ids), self.kind), counts)))
+        letters = [word for word in words if _is_letters(word)]
+        for encode, part in ((self._encode_letters, letters), (self._encode_words, list(set(words).difference(letters)))):
+            for first in range(0, len(part), 5_000):
+                some = part[first:first + 5_000]
+                self.seen.update(zip(some, encode(some)))
         self.seen.update({word: self.seen[stem] + self.seen[mark] for word, (stem, mark) in stems.items()})
-        ids_of = self.seen.__getitem__
-        for words in cut:
-            yield b"".join(map(ids_of, words)) + self.end
+        # Lay the ids of the distinct words end to end, and gather them from there for each place of a word.
+        ids = [self.seen[word] for word in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        at = places.indices.to_numpy()
+        counts, starts = sizes[at], (np.cumsum(sizes) - sizes)[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        stream = np.frombuffer(b"".join(ids), self.kind)[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        for first, after in pairwise(ends[cut.offsets.to_numpy()].tolist()):
+            yield stream[first:after].tobytes() + self.end
+
+
+def _is_letters(word: str) -> bool:
+    # Lower-casing can put a combining mark after a letter.
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
 
 
 def _stem(word: str) -> tuple[str, str]:
     stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-    # Lower-casing can put a combining mark after a letter, which the closing comma then belongs to.
-    if mark and not (stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha())):
+    # A closing comma belongs to a mark before it.
+    if mark and not _is_letters(stem):
         stem, mark = word, ""
     return (stem.lower() if stem.isascii() else stem), mark
 
@@ -170,5 +198,7 @@ def read_token_records(spark: SparkSession, path: str, with_ids: bool = True) ->
 def file_starts(spark: SparkSession, path: str) -> DataFrame:
     """For each file, the number of tokens in the files before it, from the index."""
     totals = spark.read.parquet(f"{path}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    # One row per file, by the numbers in its name: the task, and the file of that task, which has three digits or more.
+    place = [F.regexp_extract("file", pattern, 1).cast("int") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     return totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
