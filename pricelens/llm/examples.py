@@ -6,6 +6,7 @@ values are digests in the forms that keys, checksums and file names have.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,22 +15,66 @@ from pyspark.sql import functions as F
 from pricelens.llm.secrets import candidates
 from pricelens.llm.url_filter import url_host
 
-UNWANTED = r"(^|[.-])(ads?|adserver|track(er|ing)?|casino|slots|poker|bets?|betting|spam|pills|pharma|loans|adult|xxx|porn|escort|replica)([.-]|$)"
-UNWANTED_NAMES = ("ads-click", "ad-server", "track-pixel", "tracker-net", "casino-royal", "slots-free", "poker-bonus", "best-bets",
-                  "betting-odds", "spam-list", "pills-shop", "pharma-cheap", "loans-fast", "adult-cams", "xxx-tube", "porn-clips",
-                  "escort-list", "replica-bags", "free-spins", "cheap-meds", "win-jackpot", "link-farm")
+# Words of hosts and paths that nobody wants in a corpus: gambling, fake goods and drugs, loans, pornography, adverts and spam.
+UNWANTED_WORDS = ("adserver", "adult", "banner", "betting", "bets", "bingo", "cams", "casino", "escort", "jackpot", "linkfarm", "loans", "payday",
+                  "pharma", "pills", "poker", "popunder", "porn", "replica", "roulette", "slots", "spam", "tracker", "viagra", "xxx")
+# Words that hosts of every kind use.
+ORDINARY_WORDS = ("art", "best", "better", "big", "bike", "blue", "book", "car", "cheap", "city", "click", "club", "code", "daily", "data", "day",
+                  "design", "family", "film", "first", "food", "free", "game", "garden", "green", "health", "help", "history", "house", "job",
+                  "kitchen", "library", "list", "live", "local", "market", "music", "museum", "new", "news", "night", "north", "old", "online",
+                  "open", "photo", "play", "portal", "review", "river", "school", "science", "shop", "site", "sport", "star", "store", "team",
+                  "top", "train", "travel", "tube", "web", "weather", "wine", "win", "work", "world")
+# Names that no list holds are put together from these.
+SYLLABLES = ("ac", "age", "ba", "berg", "bri", "cas", "cher", "cle", "con", "der", "doc", "er", "est", "fa", "fi", "ford", "gra", "hol", "ian", "ics",
+             "in", "ka", "lan", "mate", "mer", "nor", "nu", "ol", "phy", "pi", "po", "pre", "qui", "ras", "rest", "ry", "sta", "tea", "ter", "the",
+             "tion", "tle", "tor", "tre", "un", "ver", "vil", "wil", "yor", "zen")
 
 
-def url_examples(pages: DataFrame, url_col: str = "url", rows: int = 10_000) -> DataFrame:
-    """``url`` and ``unwanted`` (1 or 0): known unwanted kinds of hosts, and up to ``rows`` URLs of the pages."""
+def _draws(id_col: str) -> Callable[..., Column]:
+    """A function that takes one of its arguments, drawn anew for each row and call."""
+    calls = count()
+
+    def one_of(*choices: Column | str) -> Column:
+        number = F.pmod(F.xxhash64(id_col, F.lit(next(calls))), F.lit(len(choices))) + 1
+        return F.element_at(F.array(*[F.lit(c) if isinstance(c, str) else c for c in choices]), number.cast("int"))
+
+    return one_of
+
+
+def url_examples(pages: DataFrame, url_col: str = "url", rows: int = 6_000, made: int = 12_000,
+                 unwanted: Sequence[str] = UNWANTED_WORDS, ordinary: Sequence[str] = ORDINARY_WORDS) -> DataFrame:
+    """``url`` and ``unwanted`` (1 or 0): ``made`` URLs put together from words, and up to ``rows`` URLs of the pages.
+
+    Both kinds of made URLs have the same forms, with hyphens, digits, ordinary
+    words and names that no list holds; only the unwanted ones have an unwanted word, in the host or
+    in the path. URLs of the pages count as unwanted where such a word stands by itself in the host.
+    """
+    one_of = _draws("id")
+    bad = F.col("id") % 2 == 1
+    by_page = F.col("id") % 8 < 2  # of these, the path tells
+
+    def ordinary_name() -> Column:
+        """A word, a new name, or one that only begins or ends like an unwanted word."""
+        return one_of(one_of(*ordinary), F.concat(*[one_of(*SYLLABLES) for _ in range(2)]), F.concat(*[one_of(*SYLLABLES) for _ in range(3)]),
+                      F.concat(F.substring(one_of(*unwanted), 1, 2), one_of(*SYLLABLES)), F.concat(F.substring(one_of(*unwanted), 1, 3), one_of(*SYLLABLES)),
+                      F.concat(one_of(*SYLLABLES), F.right(one_of(*unwanted), F.lit(3))))
+
+    first, second, third = (ordinary_name() for _ in range(3))
+    word = F.when(bad & ~by_page, one_of(*unwanted)).otherwise(first)
+    number = F.pmod(F.xxhash64("id"), F.lit(1000)).cast("string")
+    name = one_of(F.concat(word, F.lit("-"), second), F.concat(second, F.lit("-"), word), F.concat(word, second), F.concat(second, word), word,
+                  F.concat(word, number), F.concat(second, F.lit("-"), word, F.lit("-"), number), F.concat(word, F.lit("."), second))
+    page = F.concat(F.when(bad, one_of(*unwanted)).otherwise(third), one_of("/", ".html", F.concat(F.lit("-"), number, F.lit(".html")), F.concat(
+        F.lit("/"), number)))
+    plain = F.concat(one_of("", "en/", "de/", "fr/", "es/", F.concat(first, F.lit("/")), F.concat(third, F.lit("-"))), one_of("", number, F.concat(
+        number, F.lit(".html"))))
+    path = F.concat(F.lit("/"), F.when(by_page, page).otherwise(plain))
+    built = pages.sparkSession.range(made).select(F.concat(
+        one_of("http://", "https://", "https://www.", "https://m."), name, one_of(".example.", "."), one_of("com", "net", "org"), path).alias("url"),
+        bad.cast("int").alias("unwanted"))
     sample = pages.select(F.col(url_col).alias("url")).na.drop().distinct().orderBy(F.xxhash64("url")).limit(rows)
-    named = F.array(*[F.lit(name) for name in UNWANTED_NAMES])
-    made = pages.sparkSession.range(40).select(F.explode(named).alias("name"), F.col("id")).select(F.concat(
-        F.element_at(F.array(*map(F.lit, ("http://", "https://www.", "https://m.", "https://"))), (F.col("id") % 4 + 1).cast("int")), "name",
-        F.lit(".example."), F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), (F.col("id") % 3 + 1).cast("int")),
-        F.element_at(F.array(*map(F.lit, ("/en/", "/de/", "/fr/", "/es/", "/"))), (F.col("id") % 5 + 1).cast("int")), F.col("id").cast("string")).alias("url"),
-        F.lit(1).alias("unwanted"))
-    return sample.select("url", url_host(F.col("url")).rlike(UNWANTED).cast("int").alias("unwanted")).unionByName(made)
+    alone = rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)"
+    return sample.select("url", url_host(F.col("url")).rlike(alone).cast("int").alias("unwanted")).unionByName(built)
 
 
 def secret_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
@@ -41,13 +86,7 @@ def secret_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str
     words = F.regexp_replace(F.substring(F.coalesce(text_col, F.lit("")), 1, 40), "[0-9]", "")
     some = documents.select(F.col(path_col).cast("string").alias("path"), words.alias("words"), F.xxhash64(id_col, text_col).alias("n")).orderBy(
         "n").limit(rows)
-    draws = count()
-
-    def one_of(*choices: Column | str) -> Column:
-        """One of the choices, drawn anew for each document and call."""
-        number = F.pmod(F.xxhash64("n", F.lit(next(draws))), F.lit(len(choices))) + 1
-        return F.element_at(F.array(*[F.lit(c) if isinstance(c, str) else c for c in choices]), number.cast("int"))
-
+    one_of = _draws("n")
     seed = F.col("n").cast("string").cast("binary")
     digest, mixed = F.sha1(seed), F.translate(F.base64(F.unhex(F.sha2(seed, 256))), "=", "")
     plain, number = F.translate(mixed, "+/", "ab"), F.conv(F.substring(digest, 1, 12), 16, 10)

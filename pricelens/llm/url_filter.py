@@ -60,7 +60,7 @@ def _features(urls: DataFrame, url_col: str, buckets: int) -> DataFrame:
         urls.withColumn("__grams", grams))
 
 
-def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "unwanted", buckets: int = 1 << 16,
+def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "unwanted", buckets: int = 1 << 18,
                     max_rows: int = 20_000) -> LogisticRegressionModel:
     """Logistic regression on hashed character n-grams of host and path.
 
@@ -75,7 +75,8 @@ def train_url_model(labelled: DataFrame, url_col: str = "url", label_col: str =
         rows.unpersist()
         raise ValueError("the labelled URLs must hold both wanted and unwanted ones")
     weighted = rows.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
-    model = LogisticRegression(featuresCol="__features", labelCol="label", weightCol="weight", regParam=0.001,
+    # Standardised features would give n-grams met once or twice the largest weights.
+    model = LogisticRegression(featuresCol="__features", labelCol="label", weightCol="weight", regParam=0.0002, standardization=False,
                                maxIter=50).fit(_features(weighted, "url", buckets))
     rows.unpersist()
     return model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import jobs, quality, secrets, similar_sets, url_filter
 from pricelens.llm.components import components
-from pricelens.llm.examples import secret_examples, url_examples
+from pricelens.llm.examples import ORDINARY_WORDS, UNWANTED_WORDS, secret_examples, url_examples
 
 
 def _groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
@@ -90,6 +90,21 @@ def test_url_rules_and_model(spark):
     assert all(got[i].host == got[i].path == "" for i in (5, 6))
 
 
+def test_url_model_on_hosts_that_training_has_not_seen(spark):
+    words = ["forest", "castle", "teacher", "village", "piano", "theatre", "bakery", "climate", "physics", "doctor", "bridge", "poetry", "farm", "nurse"]
+    assert not set(words) & set(ORDINARY_WORDS)
+    wanted = [url for i, a in enumerate(words) for b in words if a != b for url in (
+        f"https://{a}-{b}.example.org/en/{i}", f"http://www.{a}{b}{i}.example.com/{b}/", f"https://{a}.example.net/{b}-{i}.html")]
+    unwanted = [url for i, a in enumerate(UNWANTED_WORDS) for b in words for url in (
+        f"https://{b}-{a}.example.org/en/{i}", f"http://www.{a}{b}{i}.example.com/{b}/", f"https://{a}.example.net/{b}-{i}.html")]
+    rows = spark.createDataFrame([*enumerate(wanted + unwanted)], "page_id long, url string")
+    model = url_filter.train_url_model(url_examples(rows.limit(0)))
+    blocked = {r.page_id for r in url_filter.filter_urls(rows, model).filter("verdict = 'block'").collect()}
+    passed = sum(i not in blocked for i in range(len(wanted)))
+    caught = len(blocked) - (len(wanted) - passed)
+    assert passed > 0.8 * len(wanted) and caught > 0.8 * len(unwanted)
+
+
 def test_secrets_are_told_from_other_values_and_redacted(spark):
     digest = "3f7a" * 5 + "0b1c9d8e7f6a5b4c3d2e"  # made up, like all keys here
     texts = [f'Set token = "{digest}" and again {digest}.', f"The file has sha1 {digest[::-1]} today.", "See IMG_20200101120000.jpeg for it.", None, ""]

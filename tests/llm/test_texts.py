@@ -87,6 +87,17 @@ def test_token_records_come_back_in_order_and_damage_is_noticed(spark, documents
         records.read_record(memoryview(record[:-8] + b"\xff" + record[-7:]), 0)
 
 
+def test_words_encoded_together_equal_the_tokenizer():
+    random.seed(4)
+    letters = [c for c in map(chr, [*range(32, 0x250), *range(0x300, 0x370), *range(0x1100, 0x1200), *range(0x4E00, 0x4F00)]) if c.isprintable()]
+    words = ["".join(random.choices(letters, k=random.randrange(6))) + random.choice(["", ",", "."]) for _ in range(3000)]
+    texts = ["", " ", "a  b\n\n c,", *[" ".join(random.choices(words, k=40)) for _ in range(500)]]
+    definition = open(_file("word_bpe_49k.json"), encoding="utf-8").read()
+    encoder, plain = records.WordEncoder(definition, 2), Tokenizer.from_str(definition)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, encoder.kind).tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_contamination_equals_a_plain_search(spark):
     words = [f"w{i}" for i in range(60)]
     items = [("a", " ".join(words[:20])), ("b", "Short, item!"), ("c", None), ("d", "")]
@@ -100,6 +111,9 @@ def test_contamination_equals_a_plain_search(spark):
     assert contamination.find_contamination(documents, benchmark).count() == documents.count()
     kept = contamination.drop_contaminated(documents, benchmark)
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
+    clashing = documents.selectExpr("*", "1 AS __id", "2 AS __hash", "3 AS __spans")
+    assert {r.doc_id for r in contamination.drop_contaminated(clashing, benchmark).collect()} == {2, 3, 4, 5}
+    assert contamination.cut_contamination(clashing, benchmark).columns == clashing.columns
     cut = {r.doc_id: r.text for r in contamination.cut_contamination(documents, benchmark).collect()}
     assert cut[0] == "x y z" and cut[1] == "a; a" and cut[2] == texts[2] and cut[3] is None
     assert contamination.find_contamination(documents, benchmark.limit(0)).filter("n_hit > 0").count() == 0
