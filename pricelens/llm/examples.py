@@ -16,8 +16,9 @@ from pricelens.llm.secrets import candidates
 from pricelens.llm.url_filter import url_host
 
 # Words of hosts and paths that nobody wants in a corpus: gambling, fake goods and drugs, loans, pornography, adverts and spam.
-UNWANTED_WORDS = ("adserver", "adult", "banner", "betting", "bets", "bingo", "cams", "casino", "escort", "jackpot", "linkfarm", "loans", "payday",
-                  "pharma", "pills", "poker", "popunder", "porn", "replica", "roulette", "slots", "spam", "tracker", "viagra", "xxx")
+UNWANTED_WORDS = ("ads", "adserver", "adult", "banner", "betting", "bets", "bingo", "cams", "casino", "escort", "jackpot", "linkfarm", "loans", "payday",
+                  "pharma", "pills", "poker", "popunder", "porn", "replica", "roulette", "slots", "spam", "track", "tracker",
+                  "viagra", "xxx")
 # Words that hosts of every kind use.
 ORDINARY_WORDS = ("art", "best", "better", "big", "bike", "blue", "book", "car", "cheap", "city", "click", "club", "code", "daily", "data", "day",
                   "design", "family", "film", "first", "food", "free", "game", "garden", "green", "health", "help", "history", "house", "job",
