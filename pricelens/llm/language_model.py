@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pricelens.llm.components import stored
-from pricelens.llm.text import WHITE, split_words
+from pricelens.llm.text import WHITE, runs, split_words
 from pricelens.session import shared_dir
 
 END = -1  # the token that closes a text
@@ -202,22 +202,29 @@ def _keys_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tupl
 
 
 def _look_up(asked: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the words and levels of the pairs that blocks ask one bucket for."""
-    found = []
+    """Counts of the words and levels of the pairs that blocks ask one bucket for.
+
+    Each distinct key of all blocks is looked up once, in one go. Blocks and
+    buckets both grow with a corpus, so that one asks the other for few keys.
+    """
     if len(bucket):
         words, counts = (np.frombuffer(bucket[c].iloc[0], np.int64) for c in ("words", "counts"))
         filled = np.frombuffer(bucket["pairs"].iloc[0], np.uint8)
-    for kind, keys in zip(asked["kind"], asked["keys"]):
-        wanted = np.frombuffer(keys, np.int64 if kind == WORD else np.uint32)
+    found = []
+    for kind, dtype in ((WORD, np.int64), (PAIR, np.uint32)):
+        rows = asked.loc[asked["kind"] == kind, ["block", "bucket", "kind", "keys"]]
+        wanted = np.frombuffer(b"".join(rows["keys"]), dtype)
         if not len(bucket) or kind == WORD and not len(words):
             answer = np.zeros(len(wanted), np.int64)
         elif kind == PAIR:
-            answer = probe_levels(filled, wanted)
+            distinct, back = np.unique(wanted, return_inverse=True)
+            answer = probe_levels(filled, distinct)[back]
         else:
             at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
             answer = np.where(words[at] == wanted, counts[at], 0)
-        found.append(answer.astype(ANSWER[kind]).tobytes())
-    return asked[["block", "bucket", "kind"]].assign(keys=found)
+        sizes = rows["keys"].map(len).to_numpy(np.int64) // wanted.itemsize
+        found.append(rows.assign(keys=list(runs(answer.astype(ANSWER[kind]), sizes))))
+    return pd.concat(found)
 
 
 def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -162,6 +163,22 @@ def test_language_model_counts_exactly_and_prefers_known_text(spark):
     assert language_model.score(rows, language_model.train(train.limit(0))).count() == len(asked) + 1
 
 
+def test_language_model_looks_keys_of_all_blocks_up_together(monkeypatch):
+    keys, probed = np.arange(1, 5, dtype=np.uint32), []
+    bucket = pd.DataFrame({"words": [np.array([3, 8]).tobytes()], "counts": [np.array([5, 1]).tobytes()],
+                           "pairs": [language_model.fill_filter(keys, keys, width=80).tobytes()]})
+    asked = pd.DataFrame([(block, 0, kind, key.tobytes()) for block in range(40) for kind, key in (
+        (language_model.PAIR, keys[block % 4:]), (language_model.WORD, np.array([block, 8])))], columns=["block", "bucket", "kind", "keys"])
+    probe = language_model.probe_levels
+    monkeypatch.setattr(language_model, "probe_levels", lambda filled, wanted: probed.append(len(wanted)) or probe(filled, wanted))
+    found = {(r.block, r.kind): r.keys for r in language_model._look_up(asked, bucket).itertuples()}
+    assert probed == [4] and len(found) == 80
+    levels = np.array([1, 2, 3, 4], np.uint8)
+    for block in range(40):
+        assert found[block, language_model.PAIR] == levels[block % 4:].tobytes()
+        assert found[block, language_model.WORD] == np.array([5 if block == 3 else block == 8, 1], np.int64).tobytes()
+
+
 @pytest.mark.parametrize("bucket_bytes", [4_000_000, 900])
 def test_language_model_keeps_every_pair_whatever_the_size(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
