@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +41,8 @@ BITS, PROBES = 14, 8  # bits for each entry and places it sets: about one false
 PRIOR = 100.0
 BUCKET_BYTES = 4_000_000  # of training text for each bucket
 BLOCK_TOKENS = 1_000_000
+REGION_BITS = 1 << 18
+TOGETHER = 8_192  # keys entered or looked up at a time
 WORD, PAIR = 1, 2
 ANSWER = {WORD: np.int64, PAIR: np.uint8}
 ASKED = "block long, bucket int, kind byte, keys binary"
@@ -82,32 +85,48 @@ def _packed(kind: int, keys: np.ndarray) -> np.ndarray:
     return keys.view(np.int64) if kind == WORD else (keys >> np.uint64(32)).astype(np.uint32)
 
 
-def _places(keys: np.ndarray, levels: np.ndarray | int, probe: int, bits: int) -> np.ndarray:
-    """The bit that a probe of a pair at a level looks at."""
-    seed = _mix(keys.astype(np.uint64) << np.uint64(8) | np.asarray(levels).astype(np.uint64))
-    return ((seed + np.uint64(probe) * (seed >> np.uint64(32) | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
+def _places(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
+    """The bits that the probes of pairs at a level look at, one probe after another.
+
+    All bits of a pair lie in one region of the filter, and regions follow the
+    order of the pairs. Sorted pairs therefore go through the filter from its
+    start to its end, within a processor's cache.
+    """
+    regions = max(1, bits // REGION_BITS)
+    size, low = np.uint64(bits // regions), np.uint64(32)
+    keys = keys.astype(np.uint64)
+    start = (keys * np.uint64(regions) >> low) * size
+    seeds = _mix(keys << np.uint64(8) | np.uint64(level))
+    step = seeds >> low | np.uint64(1)
+    for _ in range(PROBES):
+        yield (start + ((seeds & np.uint64(0xFFFFFFFF)) * size >> low)).view(np.int64)
+        seeds += step
 
 
 def fill_filter(keys: np.ndarray, counts: np.ndarray, width: int = BITS) -> np.ndarray:
     """A filter, as bytes, with each key once for every level up to that of its count."""
     levels = (np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64) + 1
     bits = np.zeros(-(-max(int(levels.sum()) * width, 64) // 8) * 8, bool)
-    for level in range(int(levels.max(initial=0))):
-        entered = keys[levels > level]
-        for probe in range(PROBES):
-            bits[_places(entered, level, probe, len(bits))] = True
+    for start in range(0, len(keys), TOGETHER):
+        part, of_part = keys[start:start + TOGETHER], levels[start:start + TOGETHER]
+        for level in range(int(of_part.max())):
+            for places in _places(part[of_part > level], level, len(bits)):
+                bits[places] = True
     return np.packbits(bits, bitorder="little")
 
 
 def probe_levels(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key in a filter; 0 if absent."""
-    levels, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    while len(active):
-        for probe in range(PROBES):
-            at = _places(keys[active], levels[active], probe, 8 * len(filled))
-            active = active[filled[at >> 3] >> (at & 7) & 1 > 0]
-        levels[active] += 1
-    return levels.astype(np.uint8)
+    levels = np.zeros(len(keys), np.uint8)
+    for start in range(0, len(keys), TOGETHER):
+        active, level = np.arange(start, min(start + TOGETHER, len(keys))), 0
+        while len(active):
+            held = np.ones(len(active), bool)
+            for places in _places(keys[active], level, 8 * len(filled)):
+                held &= filled[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
+            active, level = active[held], level + 1
+            levels[active] = level
+    return levels
 
 
 def count_of(levels: np.ndarray) -> np.ndarray:
@@ -259,34 +278,31 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                         pa.array([packed[a:b].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())], pa.binary())],
                         names=["block", "bucket", "kind", "keys"])
 
-    def answered(answers: list[dict], kind: int, keys: np.ndarray) -> np.ndarray:
+    def answered(answers: pa.Table, kind: int, keys: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys), ANSWER[kind])
-        parts = sorted((a["bucket"], a["keys"]) for a in answers if a["kind"] == kind)
-        found[_dealt(keys, number)[0]] = np.frombuffer(b"".join(part for _, part in parts), ANSWER[kind])
+        parts = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")["keys"].to_pylist()
+        found[_dealt(keys, number)[0]] = np.frombuffer(b"".join(parts), ANSWER[kind])
         return found
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                texts, words, tokens = (batch.column(c).slice(i, 1).flatten() for c in (0, 1, 2))
-                ids, lengths = texts.flatten()
-                lengths, words, tokens = lengths.to_numpy(), words.to_numpy(), tokens.to_numpy()
-                answers = batch.column(3)[i].as_py()
-                pairs, second, which = _keys_of(words, tokens, lengths)
-                count = answered(answers, WORD, words)[tokens]
-                alone = (count + 1) / total
-                seen = np.minimum(count_of(answered(answers, PAIR, pairs).astype(float))[which], np.minimum(count[second], count[second - 1]))
-                after = alone.copy()
-                after[second] = (seen + PRIOR * alone[second]) / (count[second - 1] + PRIOR)
-                owner = np.repeat(np.arange(len(lengths)), lengths)
-                sums = [np.bincount(owner, values, len(lengths)) for values in (count > 0, np.log10(alone), np.log10(after))]
-                yield pa.RecordBatch.from_arrays([ids, pa.array(lengths.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
-                                                 names=[id_col, "n_tokens", "n_known", "base_score", "score"])
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        """The scores of one block's texts; blocks are taken one by one, however many a task has."""
+        texts, words, tokens = (block[name].combine_chunks().flatten() for name in blocks_schema.names)
+        ids, lengths = texts.flatten()
+        lengths, words, tokens = lengths.to_numpy(), words.to_numpy(), tokens.to_numpy()
+        pairs, second, which = _keys_of(words, tokens, lengths)
+        count = answered(answers, WORD, words)[tokens]
+        alone = (count + 1) / total
+        seen = np.minimum(count_of(answered(answers, PAIR, pairs).astype(float))[which], np.minimum(count[second], count[second - 1]))
+        after = alone.copy()
+        after[second] = (seen + PRIOR * alone[second]) / (count[second - 1] + PRIOR)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        sums = [np.bincount(owner, values, len(lengths)) for values in (count > 0, np.log10(alone), np.log10(after))]
+        return pa.Table.from_arrays([ids, pa.array(lengths.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                    names=[id_col, "n_tokens", "n_known", "base_score", "score"])
 
     tokens = documents.select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
     blocks = _stored_by_block(tokens.mapInArrow(read, blocks_schema))
     asked = blocks.select("block", "texts.length", "words", "tokens").mapInArrow(ask, ASKED)
     answers = asked.groupBy("bucket").cogroup(model.buckets.groupBy("bucket")).applyInPandas(_look_up, ASKED)
-    of_block = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "kind", "keys")).alias("answers"))
     result = StructType([StructField(id_col, id_field.dataType), *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
-    return blocks.join(of_block, "block").select("texts", "words", "tokens", "answers").mapInArrow(add_up, result)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, result)

@@ -179,6 +179,18 @@ def test_language_model_looks_keys_of_all_blocks_up_together(monkeypatch):
         assert found[block, language_model.WORD] == np.array([5 if block == 3 else block == 8, 1], np.int64).tobytes()
 
 
+def test_frequent_pairs_are_looked_up_in_one_region_of_a_filter():
+    random.seed(3)
+    keys = np.unique(np.array([random.randrange(1 << 32) for _ in range(30_000)], np.uint32))
+    filled = language_model.fill_filter(keys, np.full(len(keys), 500))
+    assert (language_model.probe_levels(filled, keys) >= 16).all()
+    bits = 8 * len(filled)
+    places = np.stack([at for level in range(16) for at in language_model._places(keys, level, bits)])
+    assert places.max() < bits and (places.max(axis=0) - places.min(axis=0)).max() < 2 * language_model.REGION_BITS
+    absent = np.setdiff1d(np.arange(0, 1 << 32, 99_991, dtype=np.uint32), keys)
+    assert (language_model.probe_levels(filled, absent) > 0).mean() < 1 / 300
+
+
 @pytest.mark.parametrize("bucket_bytes", [4_000_000, 900])
 def test_language_model_keeps_every_pair_whatever_the_size(spark, monkeypatch, bucket_bytes):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
