@@ -164,3 +164,24 @@ def test_groups_of_tokens_that_end_together():
     assert a.tolist() == [0, 0, 1, 1, 1] and b.tolist() == [0, 0, 1, 1, 1]
     chain = alignment.group_tokens(np.arange(2, 2001, 2), np.append(np.arange(1, 2000, 2), 2000))
     assert set(chain[0]) == set(chain[1]) == {0}
+
+
+def test_aligned_blocks_of_many_texts_are_counted_one_by_one(spark, capsys):
+    random.seed(8)
+    words = ["the", "unbelievable", "x1=2;", "antidisestablishment", "don't", "AAAA"]
+    texts = [" ".join(random.choice(words) for _ in range(2000)) for _ in range(5)]
+    ranks, model = jobs.tokenizer_bytes("byte_bpe_50k.tiktoken", None).decode(), jobs.tokenizer_bytes("piece_bpe_32k.model", None)
+    results = []
+    for copies in (1, 20):  # twenty copies are more than is aligned at a time
+        table = spark.createDataFrame([(i, text) for i, text in enumerate(texts * copies)], "id long, text string").coalesce(1)
+        aligned = alignment.align_tokens(table, ranks, model)
+        results.append({row.id: row for row in aligned.collect()})
+    aligned.explain()
+    assert "collect_list" not in capsys.readouterr().out  # lists of whole blocks would pile up in memory
+    once, often = results
+    assert len(often) == 100
+    for i, row in often.items():
+        single = once[i % 5]
+        assert (row.n_a, row.n_b, row.n_groups, row.n_links, row.n_best, row.groups) == (
+            single.n_a, single.n_b, single.n_groups, single.n_links, single.n_best, single.groups)
+        assert row.count_sum == 20 * single.count_sum
