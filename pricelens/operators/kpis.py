@@ -64,7 +64,8 @@ def price_kpis(staged: DataFrame, kept: Column, k: float = 1.5) -> DataFrame:
 
     counted = CountedValues(rows, "price", CELL, periods)
     low, high = F.col("q")[0], F.col("q")[1]
-    fences = counted.quantiles([0.25, 0.75]).select("group", (low - k * (high - low)).alias("low"), (high + k * (high - low)).alias("high"))
+    fences = stored(counted.quantiles([0.25, 0.75]).select(
+        "group", (low - k * (high - low)).alias("low"), (high + k * (high - low)).alias("high")), "kpi-fences")
     return sums.join(counted.count_outside(fences), "group", "left").select(
         "group.grain", "group.period_end", "group.source", "group.category", "observations", "missing_pct", "avg_price", "volatility",
         "discount_rate", F.coalesce("outside", F.lit(0)).alias("outliers"))
