@@ -10,8 +10,9 @@ fall into H segments or fewer adds each segment with one shingle left out.
 How many sets hold a segment is counted. A set with more than H segments of its
 own has no similar set. Any other set needs to look up only as many segments as
 make up H + 1 with those of its own, and takes the rarest. It is compared with
-one set of each looked-up segment; then sets of different components that share
-such a segment are compared with each other. All comparisons are exact.
+one set of each looked-up segment, its centre. Sets of different components that
+share a centre are then compared with each other, unless their differences from
+the centre already show that they aren't similar. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -151,6 +152,42 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
 
 
+def _across(stars: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a centre, lie in different components of ``found`` and may still be similar.
+
+    ``stars`` has the pairs of a centre (a) and a member (b). Two members differ by what one of them has apart from the
+    centre and the other hasn't. What no other member has apart counts in any case, so most pairs needn't be formed.
+    """
+    everyone = stars.union(stars.select("a", F.col("a").alias("b")).distinct())
+    members = everyone.join(found, everyone["b"] == found["node"], "left").select("a", "b", F.coalesce("component", "b").alias("component"))
+    mixed = members.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("a")
+    centres = sets.groupBy(F.col("id").alias("a")).agg(F.min("shingles").alias("of_a"))
+    added, lost = F.array_except("of_b", "of_a").alias("added"), F.array_except("of_a", "of_b").alias("lost")
+    differences = stored(members.join(mixed, "a").join(centres, "a").join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b").select(
+        "a", "b", "component", F.xxhash64("of_b").alias("content"), F.size("of_b").alias("n"),
+        (F.floor(F.size("of_a") / 12) + 1).alias("width"), added, lost), "differences")
+    member = ["a", "b", "content"]
+    alone = differences.select(*member, F.size("added").alias("n_added"), F.posexplode(F.concat("added", "lost")).alias("place", "shingle")).groupBy("a", "shingle").agg(
+        F.count("*").alias("times"), F.min("b").alias("b"), F.min("content").alias("content"), F.min(F.col("place") < F.col("n_added")).alias("is_added")
+    ).filter("times = 1").groupBy(*member).agg(F.count_if("is_added").alias("added_alone"), F.count_if(~F.col("is_added")).alias("lost_alone"))
+    counts = differences.withColumns({"added": F.size("added"), "lost": F.size("lost")}).join(alone, member, "left").fillna(0, ["added_alone", "lost_alone"])
+    each = stored(counts.withColumns({"apart": F.col("added") + F.col("lost"), "alone": F.col("added_alone") + F.col("lost_alone"),
+                                      "added_shared": F.col("added") - F.col("added_alone"), "lost_shared": F.col("lost") - F.col("lost_alone")}), "members")
+
+    # A similar set is at most a quarter of a set's size away. The member further from the centre looks for the nearer one.
+    most = F.floor(F.col("n") / 4)
+    nearest, furthest = F.greatest(F.col("apart") - most, F.lit(0)), F.least("apart", F.col("apart") - 2 * F.col("alone") + most)
+    further = each.filter(F.col("alone") <= most).select(
+        "a", F.col("b").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("apart").alias("apart_x"),
+        F.col("added_shared").alias("added_x"), F.col("lost_shared").alias("lost_x"), F.explode(F.sequence(F.floor(nearest / F.col("width")), F.floor(furthest / F.col("width")))).alias("distance"))
+    nearer = each.withColumn("distance", F.floor(F.col("apart") / F.col("width")))
+    may_link = F.expr("""component <> of_x AND (apart < apart_x OR apart = apart_x AND b < x)
+        AND 9 * (apart + apart_x - 2 * least(added_shared, added_x) - 2 * least(lost_shared, lost_x)) <= n + n_x""")
+    return nearer.join(further, (nearer["a"] == further["a"]) & (nearer["distance"] == further["distance"]) & may_link).select(
+        F.least("b", "x").alias("a"), F.greatest("b", "x").alias("b")).distinct()
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -180,15 +217,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                    .filter("a <> b").distinct(), "pairs")
     links = stored(_linked(stars, shingles, 0.8), "links")
     found = components(links)
-    grouped = looked_up.join(found, looked_up["id"] == found["node"], "left").select(
-        "id", "signature", F.coalesce("component", "id").alias("component"))
-    # Only sets outside a segment's largest component can have links that are still unknown.
-    main = grouped.groupBy("signature").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("parts")).filter("parts > 1")
-    outside = grouped.join(main, "signature").filter("component <> main").select(
-        "signature", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    across = grouped.join(outside, "signature").filter("component <> of_x").select(
-        F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = _linked(across, shingles, 0.8)
+    more = _linked(_across(stars, found, shingles), shingles, 0.8)
     final = components(links.union(more).union(copied.select(F.col("first").alias("a"), F.col("id").alias("b")).filter("a <> b")))
     return sets.join(final, sets["id"] == final["node"], "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -52,6 +52,18 @@ def test_copies_keep_their_links_whatever_the_order_of_rows(spark):
     assert {r.doc_id for r in similar_sets.keep_one_of_each(documents).collect()} == {3, 8}
 
 
+def test_copies_with_different_edits_are_not_compared_with_each_other(spark):
+    generator = random.Random(3)
+    original, sets = set(range(300)), [(0, list(range(300)))]
+    for i in range(1, 41):
+        sets.append((i, sorted(original - set(generator.sample(range(300), 40)) | set(range(1000 * i, 1000 * i + 40)))))
+    sets.append((41, sets[40][1][:-5] + [99_999]))  # similar to 40, but not to the original
+    stars = spark.createDataFrame([(0, i) for i in range(1, 42)], "a long, b long")
+    found = spark.createDataFrame([], "node long, component long")
+    pairs = similar_sets._across(stars, found, spark.createDataFrame(sets, "id long, shingles array<long>"))
+    assert [tuple(pair) for pair in pairs.collect()] == [(40, 41)]
+
+
 def test_similar_documents_with_hashed_ids(spark):
     words = [f"w{i}" for i in range(60)]
     first, large = 2 ** 60 + 1, 2 ** 62 + 7
