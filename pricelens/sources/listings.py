@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,25 @@ def read_listings(spark: SparkSession, paths: list[str] | str, multiline: bool =
     return numbered.select("feed_file", F.col("position").alias("record_no"), *LISTING_TEXT_FIELDS)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Folders listed and files read inside go to few tasks with hundreds of them each.
+
+    Spark's own settings give each folder a task, and files of a few kilobytes
+    one to every 32; starting these tasks takes longer than their work.
+    """
+    values = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+              "spark.sql.files.openCostInBytes": "256k"}
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def read_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON array file under ``folder``: ``feed_file`` (its path from there) and ``records``, NULL for a broken file.
 

@@ -64,3 +64,19 @@ def test_missing_and_broken_crawl_files_leave_the_others_alone(spark, sf0001, tm
         "x/y/souk_ma.json": ("missing", 0, 0), "x/y/bazar_ma.json": ("broken", 0, 0), "x/y/globalmart_ma.json": ("missing", 0, 0)}
     assert spark.table("prices_raw").count() == 6 and spark.table("ingest_crawl_files_report").first().rows == 6
     assert spark.table("prices_raw").filter("product_name = 'Téléviseur' AND price = 1299").count() == 1
+
+
+def test_many_small_crawl_files_are_read_by_few_tasks(spark, sf0001, tmp_path):
+    for i in range(2000):
+        path = tmp_path / f"hour-{i % 100}" / f"{i}.json"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text('[{"name": "a", "price": "5,00 Dhs"}]')
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "load small files")
+    try:
+        assert ingest.ingest_crawl_files(spark, sf0001, str(tmp_path)).filter("rows_loaded = 1").count() == 2000
+    finally:
+        context._jsc.clearJobGroup()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(tmp_path)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
